@@ -8,21 +8,13 @@ stopped midway publishes nothing, and a path being read is never overwritten.
 
 from __future__ import annotations
 
-import os
 import time
 import uuid
 
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
-
-def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
-    """Filesystem and path for a table location (plain local paths, ``file:`` URIs and others)."""
-    if path.startswith("file:") and not path.startswith("file://"):
-        path = "file://" + path[len("file:"):]
-    elif "://" not in path:
-        path = "file://" + os.path.abspath(path)
-    return pafs.FileSystem.from_uri(path)
+from rivulet.sources.fs import filesystem as _filesystem
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
