@@ -264,3 +264,7 @@ SELECT s.obj_id, f.obj_id AS fk_reach_point_from, t.obj_id AS fk_reach_point_to
 LEFT JOIN k f ON f.root_class = 'reach_point' AND f.t_id = s.from_tid
 LEFT JOIN k t ON t.root_class = 'reach_point' AND t.t_id = s.to_tid
 """
+
+
+def explode_polygons(spark, register_dir):
+    raise NotImplementedError

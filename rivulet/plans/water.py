@@ -230,3 +230,15 @@ def normalize_angle(spark: SparkSession, register_dir: str, offset: float = VALV
     valves = reg["water_valve"].select("id", "fk_pipe").join(pipes, "fk_pipe", "left")
     return valves.select("id", "fk_pipe", "pipe_direction",
                          N.normalize_angle(F.col("pipe_direction"), offset).alias("symbol_angle"))
+
+
+def route_subscribers(spark, register_dir):
+    raise NotImplementedError
+
+
+def convert_curves(spark, register_dir):
+    raise NotImplementedError
+
+
+def drop_repeated_vertices(spark, register_dir):
+    raise NotImplementedError
