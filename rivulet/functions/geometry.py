@@ -160,3 +160,91 @@ def line_wkt(geom, decimals: int = 3) -> Column:
         f"%.{decimals}f %.{decimals}f", v.getField("x"), v.getField("y")))
     return F.when(_col(geom).isNull(), F.lit(None)).otherwise(
         F.concat(F.lit("LINESTRING("), F.array_join(pts, ", "), F.lit(")")))
+
+
+def cumulative_lengths(ring: Column) -> Column:
+    """Distance along the ring at each vertex: ``[0, d1, d1 + d2, ...]``."""
+    seg = consecutive_pairs(ring, dist2d)
+    return F.transform(ring, lambda v, i: F.aggregate(F.slice(seg, 1, i), F.lit(0.0), lambda acc, d: acc + d))
+
+
+def _point_at(ring: Column, cum: Column, d: Column) -> Column:
+    """The point at distance ``d`` along the ring (linear between vertices, z interpolated)."""
+    n = F.size(ring)
+    # 1-based index of the segment start: the last vertex with cum <= d, below n.
+    j = F.least(F.greatest(F.size(F.filter(cum, lambda c: c <= d)), F.lit(1)), F.greatest(n - F.lit(1), F.lit(1)))
+    a, b = F.element_at(ring, j), F.element_at(ring, F.least(j + F.lit(1), n))
+    ca, cb = F.element_at(cum, j), F.element_at(cum, F.least(j + F.lit(1), n))
+    t = F.when(cb > ca, (d - ca) / (cb - ca)).otherwise(F.lit(0.0))
+    return F.struct(
+        (a.getField("x") + t * (b.getField("x") - a.getField("x"))).alias("x"),
+        (a.getField("y") + t * (b.getField("y") - a.getField("y"))).alias("y"),
+        (a.getField("z") + t * (b.getField("z") - a.getField("z"))).alias("z"),
+        F.lit(False).alias("arc"))
+
+
+def line_substring(geom, start_fraction, end_fraction) -> Column:
+    """The part of a line between two fractions of its 2D length (arcs taken as segments).
+
+    Vertices strictly inside the range are kept; the two ends are interpolated.
+    """
+    g = _col(geom)
+    ring = F.try_element_at(rings(g), F.lit(1))
+    cum = cumulative_lengths(ring)
+    total = F.element_at(cum, -1)
+    d0, d1 = _col(start_fraction) * total, _col(end_fraction) * total
+    inner = F.transform(
+        F.filter(F.arrays_zip(ring.alias("v"), cum.alias("c")), lambda p: (p.getField("c") > d0) & (p.getField("c") < d1)),
+        lambda p: p.getField("v").withField("arc", F.lit(False)))
+    line = F.concat(F.array(_point_at(ring, cum, d0)), inner, F.array(_point_at(ring, cum, d1)))
+    return F.when(g.isNull() | (F.size(ring) < F.lit(2)), g).otherwise(
+        g.withField("parts", F.array(F.array(line))))
+
+
+def arc_to_segments(ring: Column, steps: int = 8) -> Column:
+    """Replace each circular arc (start, marked middle, end) by ``steps`` straight segments.
+
+    The circle through the three points gives the centre; the arc is sampled at equal
+    angles from start to end through the middle. Collinear arcs stay straight.
+    """
+    n = F.size(ring)
+
+    def expand(v: Column, i: Column) -> Column:
+        # i is 0-based; an arc middle vertex at i sits between i-1 and i+1.
+        prev = F.element_at(ring, F.greatest(i, F.lit(1)))
+        nxt = F.element_at(ring, F.least(i + F.lit(2), n))
+        is_mid = F.coalesce(v.getField("arc"), F.lit(False)) & (i > F.lit(0)) & (i < n - F.lit(1))
+        ax, ay = prev.getField("x"), prev.getField("y")
+        bx, by = v.getField("x"), v.getField("y")
+        cx, cy = nxt.getField("x"), nxt.getField("y")
+        d = F.lit(2.0) * (ax * (by - cy) + bx * (cy - ay) + cx * (ay - by))
+        ux = ((ax * ax + ay * ay) * (by - cy) + (bx * bx + by * by) * (cy - ay) + (cx * cx + cy * cy) * (ay - by)) / d
+        uy = ((ax * ax + ay * ay) * (cx - bx) + (bx * bx + by * by) * (ax - cx) + (cx * cx + cy * cy) * (bx - ax)) / d
+        r = F.hypot(ax - ux, ay - uy)
+        t0 = F.atan2(ay - uy, ax - ux)
+        t1 = F.atan2(by - uy, bx - ux)
+        t2 = F.atan2(cy - uy, cx - ux)
+        two_pi = F.lit(2 * 3.141592653589793)
+        # Sweep from start to end that passes the middle point.
+        ccw_mid = F.pmod(t1 - t0, two_pi)
+        ccw_end = F.pmod(t2 - t0, two_pi)
+        sweep = F.when(ccw_mid <= ccw_end, ccw_end).otherwise(ccw_end - two_pi)
+        samples = F.transform(F.sequence(F.lit(1), F.lit(steps - 1)), lambda k: F.struct(
+            (ux + r * F.cos(t0 + sweep * k / F.lit(steps))).alias("x"),
+            (uy + r * F.sin(t0 + sweep * k / F.lit(steps))).alias("y"),
+            v.getField("z").alias("z"), F.lit(False).alias("arc")))
+        straight = F.array(v.withField("arc", F.lit(False)))
+        return F.when(is_mid & (F.abs(d) > F.lit(1e-12)), samples).otherwise(straight)
+
+    return F.flatten(F.transform(ring, expand))
+
+
+def curve_to_line(geom, steps: int = 8) -> Column:
+    """Approximate every circular arc of every ring by straight segments."""
+    g = _col(geom)
+    parts = F.transform(g.getField("parts"), lambda part: F.transform(part, lambda ring: arc_to_segments(ring, steps)))
+    return F.when(g.isNull(), F.lit(None)).otherwise(g.withField("parts", parts))
+
+
+def has_arcs(geom) -> Column:
+    return F.coalesce(F.exists(vertices(geom), lambda v: F.coalesce(v.getField("arc"), F.lit(False))), F.lit(False))

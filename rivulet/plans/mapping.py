@@ -266,5 +266,17 @@ LEFT JOIN k t ON t.root_class = 'reach_point' AND t.t_id = s.to_tid
 """
 
 
-def explode_polygons(spark, register_dir):
-    raise NotImplementedError
+def explode_polygons(spark: SparkSession, register_dir: str) -> DataFrame:
+    """One child row per member polygon of a structure's detail geometry:
+    ``(obj_id, part_no, n_vertices)``, part_no 0-based, vertices of the part's outer ring."""
+    structure = Register(spark, register_dir)["ww_structure"].where(F.col("detail_geometry").isNotNull())
+    parts = structure.select("obj_id", F.posexplode("detail_geometry.parts").alias("part_no", "_part"))
+    return parts.select("obj_id", F.col("part_no").cast("int"),
+                        F.coalesce(F.size(F.try_element_at("_part", F.lit(1))), F.lit(0)).cast("int").alias("n_vertices"))
+
+
+EXPLODE_POLYGONS_SQL = """
+SELECT obj_id, CAST(i - 1 AS INTEGER) AS part_no, CAST(coalesce(len(detail_geometry.parts[i][1]), 0) AS INTEGER) AS n_vertices
+FROM (SELECT obj_id, detail_geometry, generate_subscripts(detail_geometry.parts, 1) AS i
+      FROM ww_structure WHERE detail_geometry IS NOT NULL)
+"""

@@ -232,13 +232,39 @@ def normalize_angle(spark: SparkSession, register_dir: str, offset: float = VALV
                          N.normalize_angle(F.col("pipe_direction"), offset).alias("symbol_angle"))
 
 
-def route_subscribers(spark, register_dir):
-    raise NotImplementedError
+def drop_repeated_vertices(spark: SparkSession, register_dir: str) -> DataFrame:
+    """Reach lines cleared of vertices within 2 mm of the previous kept one, ends preserved:
+    ``(obj_id, n_before, n_after)`` vertex counts."""
+    reach = Register(spark, register_dir)["reach"].where(F.col("progression_geometry").isNotNull())
+    g = F.col("progression_geometry")
+    return reach.select("obj_id", G.vertex_count(g).cast("int").alias("n_before"),
+                        G.vertex_count(G.drop_repeated_vertices(g)).cast("int").alias("n_after"))
 
 
-def convert_curves(spark, register_dir):
-    raise NotImplementedError
+def convert_curves(spark: SparkSession, register_dir: str, steps: int = 8) -> DataFrame:
+    """Reach lines as exchange curves: lines without arcs are retagged as curves, arcs are
+    approximated by ``steps`` straight segments each.
 
-
-def drop_repeated_vertices(spark, register_dir):
-    raise NotImplementedError
+    ``(obj_id, kind, had_arcs, n_before, n_after, length_before, length_after)``: the
+    length before counts arcs as chords, so ``length_after >= length_before`` on arcs.
+    """
+    reach = Register(spark, register_dir)["reach"].where(F.col("progression_geometry").isNotNull())
+    g = F.col("progression_geometry")
+    arcs = G.has_arcs(g)
+    converted = F.when(arcs, G.curve_to_line(g, steps)).otherwise(g.withField("kind", F.lit("compoundcurve")))
+    return reach.select("obj_id", converted.alias("_c"), arcs.alias("had_arcs"),
+                        G.vertex_count(g).cast("int").alias("n_before"), G.length_2d(g).alias("length_before")).select(
+        "obj_id", F.col("_c.kind").alias("kind"), "had_arcs", "n_before",
+        G.vertex_count(F.col("_c")).cast("int").alias("n_after"), "length_before",
+        G.length_2d(F.col("_c")).alias("length_after"))
+
+
+# Exchange class of a subscriber by its kind: fountains are installations, all others
+# (no kind included) house connections.
+SUBSCRIBER_ROUTES = {"fountain": "anlage"}
+SUBSCRIBER_DEFAULT = "hausanschluss"
+
+
+def route_subscribers(subscribers: DataFrame) -> DataFrame:
+    """Each subscriber ``(id, kind, ...)`` tagged with exactly one exchange class."""
+    return W.route_rows(subscribers, "kind", SUBSCRIBER_ROUTES, SUBSCRIBER_DEFAULT)
