@@ -140,11 +140,3 @@ SELECTION_REACHES_SQL = f"""
 WITH el AS ({EXPAND_SELECTION_SQL})
 SELECT DISTINCT obj_id FROM el WHERE obj_id IN (SELECT obj_id FROM reach)
 """
-
-
-def parts_of_structures(spark, register_dir):
-    raise NotImplementedError
-
-
-def select_attachments(spark, register_dir):
-    raise NotImplementedError

@@ -243,7 +243,7 @@ def parse_objects(objects: DataFrame, class_tag: str, schema: str) -> DataFrame:
 def geometry_from_xml(xml: Column, kind: str, srid: int = 2056) -> Column:
     """Geometry struct from the inner XML of a COORD, POLYLINE or SURFACE element."""
     def num(e: Column, tag: str) -> Column:
-        return F.try_cast(F.regexp_extract(e, f"<{tag}>([^<]*)</{tag}>", 1), "double")
+        return F.regexp_extract(e, f"<{tag}>([^<]*)</{tag}>", 1).try_cast("double")
 
     def vertices(fragment: Column) -> Column:
         items = F.regexp_extract_all(fragment, F.lit("<(COORD|ARC)>.*?</(COORD|ARC)>"), F.lit(0))
