@@ -116,3 +116,32 @@ ABSPERRORGAN = ClassSpec("absperrorgan", "Absperrorgan", TOPIC_WATER, 1, [
     ("Hoehe", "text", "height"), ("Geometrie", "coord", "geometry"),
 ], provenance=False)
 WATER_CLASSES = [LEITUNG, ABSPERRORGAN]
+
+# Drainage-planning (DSS) transfer: organisations by kind, the network, maintenance events
+# and their links to structures, all in one basket.
+ORGANISATION_KINDS = {
+    "municipality": "Gemeinde", "canton": "Kanton", "waste_water_association": "Abwasserverband",
+    "private": "Privat", "cooperative": "Genossenschaft_Korporation", "administrative_office": "Amt",
+    "waste_water_treatment_plant": "Abwasserreinigungsanlage",
+}
+_ORG_FIELDS = [("Bezeichnung", "text", "identifier"), ("Bemerkung", "text", "remark"), ("UID", "text", "uid")]
+DSS_ORGANISATIONS = [ClassSpec("organisation", "Organisation", TOPIC_DSS, BASKET_DSS, _ORG_FIELDS)] + [
+    ClassSpec(element.lower(), element, TOPIC_DSS, BASKET_DSS, _ORG_FIELDS) for element in ORGANISATION_KINDS.values()]
+
+
+def _in_topic(spec: ClassSpec, topic: str, basket: int) -> ClassSpec:
+    return ClassSpec(spec.exchange_class, spec.element, topic, basket, spec.fields, spec.provenance)
+
+
+ERHALTUNGSEREIGNIS = ClassSpec("erhaltungsereignis", "Erhaltungsereignis", TOPIC_DSS, BASKET_DSS, [
+    ("Bezeichnung", "text", "identifier"), ("Bemerkung", "text", "remark"), ("Zeitpunkt", "date", "time_point"),
+    ("Kosten", "text", "cost"), ("Ausfuehrender", "text", "operator"),
+])
+ERHALTUNGSEREIGNIS_LINK = ClassSpec(
+    "erhaltungsereignis_abwasserbauwerkassoc", "Erhaltungsereignis_AbwasserbauwerkAssoc", TOPIC_DSS, BASKET_DSS, [
+        ("ErhaltungsereignisRef", "ref", "fk_maintenance_event"),
+        ("AbwasserbauwerkRef", "ref", "fk_wastewater_structure"),
+    ], provenance=False)
+DSS_CLASSES = DSS_ORGANISATIONS + [
+    _in_topic(s, TOPIC_DSS, BASKET_DSS) for s in [KANAL, NORMSCHACHT, ABWASSERKNOTEN, HALTUNG, HALTUNGSPUNKT]
+] + [ERHALTUNGSEREIGNIS, ERHALTUNGSEREIGNIS_LINK]
