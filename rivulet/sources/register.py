@@ -21,10 +21,11 @@ def read_table(spark: SparkSession, register_dir: str, table: str) -> DataFrame:
 class Register:
     """Lazy access to the tables of one register folder: ``reg["reach"]``."""
 
-    def __init__(self, spark: SparkSession, register_dir: str):
+    def __init__(self, spark: SparkSession, register_dir: str, tables: dict[str, DataFrame] | None = None):
+        """``tables`` replaces the stored version of some tables (such as a newly published one)."""
         self.spark = spark
         self.register_dir = register_dir
-        self._tables: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = dict(tables or {})
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
