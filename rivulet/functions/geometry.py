@@ -22,6 +22,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value``, evaluated once.
+
+    A Column used several times in an expression is copied into each place and evaluated
+    in each; binding it as a lambda variable keeps nested geometry expressions linear.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def vertices(geom) -> Column:
     """All vertices of all rings of all parts, in order."""
     return F.flatten(F.flatten(_col(geom).getField("parts")))
@@ -54,9 +63,8 @@ def ring_length(ring: Column) -> Column:
 
 def length_2d(geom) -> Column:
     """Planar length summed over every ring of every part; null geometry gives null."""
-    g = _col(geom)
-    return F.when(g.isNull(), F.lit(None)).otherwise(
-        F.aggregate(F.transform(rings(g), ring_length), F.lit(0.0), lambda acc, d: acc + d))
+    return let(_col(geom), lambda g: F.when(g.isNull(), F.lit(None)).otherwise(
+        F.aggregate(F.transform(rings(g), ring_length), F.lit(0.0), lambda acc, d: acc + d)))
 
 
 def outside_national_range(geom) -> Column:
@@ -86,10 +94,11 @@ def has_unclosed_ring(geom) -> Column:
 
 def map_vertices(geom, fn) -> Column:
     """Apply ``fn(vertex)`` to every vertex, keeping the part and ring structure."""
-    g = _col(geom)
-    parts = F.transform(g.getField("parts"), lambda part: F.transform(
-        part, lambda ring: F.transform(ring, fn)))
-    return F.when(g.isNull(), F.lit(None)).otherwise(g.withField("parts", parts))
+    def body(g: Column) -> Column:
+        parts = F.transform(g.getField("parts"), lambda part: F.transform(
+            part, lambda ring: F.transform(ring, fn)))
+        return F.when(g.isNull(), F.lit(None)).otherwise(g.withField("parts", parts))
+    return let(_col(geom), body)
 
 
 def force_2d(geom) -> Column:
@@ -104,14 +113,16 @@ def force_3d(geom, z: float = 0.0) -> Column:
 
 def to_lv95(geom) -> Column:
     """Bring a geometry to EPSG:2056: unchanged for 2056, shifted for 21781, null otherwise."""
-    g = _col(geom)
     dx, dy = LV03_TO_LV95
-    shifted = map_vertices(g, lambda v: v.withField("x", v.getField("x") + F.lit(dx))
-                           .withField("y", v.getField("y") + F.lit(dy))).withField("srid", F.lit(2056))
-    srid = g.getField("srid")
-    return (F.when(srid == F.lit(2056), g)
-            .when(srid == F.lit(21781), shifted)
-            .otherwise(F.lit(None)))
+
+    def body(g: Column) -> Column:
+        shifted = map_vertices(g, lambda v: v.withField("x", v.getField("x") + F.lit(dx))
+                               .withField("y", v.getField("y") + F.lit(dy))).withField("srid", F.lit(2056))
+        srid = g.getField("srid")
+        return (F.when(srid == F.lit(2056), g)
+                .when(srid == F.lit(21781), shifted)
+                .otherwise(F.lit(None)))
+    return let(_col(geom), body)
 
 
 def drop_repeated_ring(ring: Column, tol: float = REPEAT_TOLERANCE) -> Column:
@@ -120,28 +131,31 @@ def drop_repeated_ring(ring: Column, tol: float = REPEAT_TOLERANCE) -> Column:
     The last vertex is always kept; if it lies within ``tol`` of the last kept vertex, it
     replaces that vertex unless that one is the first.
     """
-    n = F.size(ring)
-    first = F.slice(ring, 1, 1)
-    middle = F.slice(ring, 2, F.greatest(n - F.lit(2), F.lit(0)))
-    kept = F.aggregate(middle, first, lambda acc, v: F.when(
-        dist2d(F.element_at(acc, -1), v) > F.lit(tol), F.concat(acc, F.array(v))).otherwise(acc))
-    last = F.element_at(ring, -1)
+    def walk(r: Column) -> Column:
+        n = F.size(r)
+        first = F.slice(r, 1, 1)
+        middle = F.slice(r, 2, F.greatest(n - F.lit(2), F.lit(0)))
+        kept = F.aggregate(middle, first, lambda acc, v: let(F.element_at(acc, -1), lambda prev: F.when(
+            dist2d(prev, v) > F.lit(tol), F.concat(acc, F.array(v))).otherwise(acc)))
 
-    def close(acc: Column) -> Column:
-        near = dist2d(F.element_at(acc, -1), last) <= F.lit(tol)
-        replace = near & (F.size(acc) > F.lit(1))
-        return (F.when(replace, F.concat(F.slice(acc, 1, F.size(acc) - F.lit(1)), F.array(last)))
-                .otherwise(F.concat(acc, F.array(last))))
+        def close(acc: Column) -> Column:
+            last = F.element_at(r, -1)
+            near = dist2d(F.element_at(acc, -1), last) <= F.lit(tol)
+            replace = near & (F.size(acc) > F.lit(1))
+            return (F.when(replace, F.concat(F.slice(acc, 1, F.size(acc) - F.lit(1)), F.array(last)))
+                    .otherwise(F.concat(acc, F.array(last))))
 
-    return F.when(n <= F.lit(1), ring).otherwise(close(kept))
+        return F.when(n <= F.lit(1), r).otherwise(let(kept, close))
+    return let(ring, walk)
 
 
 def drop_repeated_vertices(geom, tol: float = REPEAT_TOLERANCE) -> Column:
     """Apply :func:`drop_repeated_ring` to every ring of a geometry."""
-    g = _col(geom)
-    parts = F.transform(g.getField("parts"), lambda part: F.transform(
-        part, lambda ring: drop_repeated_ring(ring, tol)))
-    return F.when(g.isNull(), F.lit(None)).otherwise(g.withField("parts", parts))
+    def body(g: Column) -> Column:
+        parts = F.transform(g.getField("parts"), lambda part: F.transform(
+            part, lambda ring: drop_repeated_ring(ring, tol)))
+        return F.when(g.isNull(), F.lit(None)).otherwise(g.withField("parts", parts))
+    return let(_col(geom), body)
 
 
 def vertex_count(geom) -> Column:
@@ -164,8 +178,8 @@ def line_wkt(geom, decimals: int = 3) -> Column:
 
 def cumulative_lengths(ring: Column) -> Column:
     """Distance along the ring at each vertex: ``[0, d1, d1 + d2, ...]``."""
-    seg = consecutive_pairs(ring, dist2d)
-    return F.transform(ring, lambda v, i: F.aggregate(F.slice(seg, 1, i), F.lit(0.0), lambda acc, d: acc + d))
+    return let(consecutive_pairs(ring, dist2d), lambda seg: F.transform(
+        ring, lambda v, i: F.aggregate(F.slice(seg, 1, i), F.lit(0.0), lambda acc, d: acc + d)))
 
 
 def _point_at(ring: Column, cum: Column, d: Column) -> Column:
@@ -173,14 +187,22 @@ def _point_at(ring: Column, cum: Column, d: Column) -> Column:
     n = F.size(ring)
     # 1-based index of the segment start: the last vertex with cum <= d, below n.
     j = F.least(F.greatest(F.size(F.filter(cum, lambda c: c <= d)), F.lit(1)), F.greatest(n - F.lit(1), F.lit(1)))
-    a, b = F.element_at(ring, j), F.element_at(ring, F.least(j + F.lit(1), n))
-    ca, cb = F.element_at(cum, j), F.element_at(cum, F.least(j + F.lit(1), n))
-    t = F.when(cb > ca, (d - ca) / (cb - ca)).otherwise(F.lit(0.0))
-    return F.struct(
-        (a.getField("x") + t * (b.getField("x") - a.getField("x"))).alias("x"),
-        (a.getField("y") + t * (b.getField("y") - a.getField("y"))).alias("y"),
-        (a.getField("z") + t * (b.getField("z") - a.getField("z"))).alias("z"),
-        F.lit(False).alias("arc"))
+
+    def at(j: Column) -> Column:
+        k = F.least(j + F.lit(1), n)
+        seg = F.struct(F.element_at(ring, j).alias("a"), F.element_at(ring, k).alias("b"),
+                       F.element_at(cum, j).alias("ca"), F.element_at(cum, k).alias("cb"))
+
+        def point(s: Column) -> Column:
+            a, b, ca, cb = s.getField("a"), s.getField("b"), s.getField("ca"), s.getField("cb")
+            t = F.when(cb > ca, (d - ca) / (cb - ca)).otherwise(F.lit(0.0))
+            return F.struct(
+                (a.getField("x") + t * (b.getField("x") - a.getField("x"))).alias("x"),
+                (a.getField("y") + t * (b.getField("y") - a.getField("y"))).alias("y"),
+                (a.getField("z") + t * (b.getField("z") - a.getField("z"))).alias("z"),
+                F.lit(False).alias("arc"))
+        return let(seg, point)
+    return let(j, at)
 
 
 def line_substring(geom, start_fraction, end_fraction) -> Column:
@@ -188,17 +210,23 @@ def line_substring(geom, start_fraction, end_fraction) -> Column:
 
     Vertices strictly inside the range are kept; the two ends are interpolated.
     """
-    g = _col(geom)
-    ring = F.try_element_at(rings(g), F.lit(1))
-    cum = cumulative_lengths(ring)
-    total = F.element_at(cum, -1)
-    d0, d1 = _col(start_fraction) * total, _col(end_fraction) * total
-    inner = F.transform(
-        F.filter(F.arrays_zip(ring.alias("v"), cum.alias("c")), lambda p: (p.getField("c") > d0) & (p.getField("c") < d1)),
-        lambda p: p.getField("v").withField("arc", F.lit(False)))
-    line = F.concat(F.array(_point_at(ring, cum, d0)), inner, F.array(_point_at(ring, cum, d1)))
-    return F.when(g.isNull() | (F.size(ring) < F.lit(2)), g).otherwise(
-        g.withField("parts", F.array(F.array(line))))
+    f0, f1 = _col(start_fraction), _col(end_fraction)
+
+    def cut(g: Column) -> Column:
+        def on_ring(ring: Column) -> Column:
+            def with_cum(cum: Column) -> Column:
+                total = F.element_at(cum, -1)
+                d0, d1 = f0 * total, f1 * total
+                inner = F.transform(
+                    F.filter(F.arrays_zip(ring.alias("v"), cum.alias("c")),
+                             lambda p: (p.getField("c") > d0) & (p.getField("c") < d1)),
+                    lambda p: p.getField("v").withField("arc", F.lit(False)))
+                line = F.concat(F.array(_point_at(ring, cum, d0)), inner, F.array(_point_at(ring, cum, d1)))
+                return g.withField("parts", F.array(F.array(line)))
+            return F.when(g.isNull() | F.coalesce(F.size(ring) < F.lit(2), F.lit(True)), g).otherwise(
+                let(cumulative_lengths(ring), with_cum))
+        return let(F.try_element_at(rings(g), F.lit(1)), on_ring)
+    return let(_col(geom), cut)
 
 
 def arc_to_segments(ring: Column, steps: int = 8) -> Column:
