@@ -1,13 +1,13 @@
 """Overlapping polygons inside an area partition.
 
 Polygons of one partition (such as the municipalities of a canton) must not overlap;
-shared borders are allowed. Candidate pairs come from a grid: each polygon is listed in
-the grid cells its bounding box covers, pairs meet on ``(partition, cell)``, and a pair
-is kept only in the cell holding the lower-left corner of the two boxes' intersection,
-so it is tested once and no ``distinct`` is needed. The cell size follows the data (twice
-the median box size): polygons of a valid partition cannot pile up in one cell, so a
-cell holds a bounded number of them. The exact test runs on candidate pairs only, as
-higher-order functions in the JVM:
+shared borders are allowed. Candidate pairs come from a multi-level grid (see
+:func:`overlapping_pairs`): pairs meet on ``(partition, level, cell)`` and are kept only
+in the cell holding the lower-left corner of the two boxes' intersection. The base cell
+size follows the data (twice the median box size), and a polygon sits on the level whose
+cells fit its box: polygons of a valid partition cannot pile up in one cell, and a large
+polygon is listed in a handful of coarse cells instead of thousands of fine ones. The
+exact test runs on candidate pairs only, as higher-order functions in the JVM:
 
 * two edges cross at a point inside both (not at an end, not collinear), or
 * a vertex, an edge midpoint or the vertex mean of one polygon lies strictly inside
@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.session import materialize
+
 EPS = 1e-9
 
 
@@ -105,31 +107,68 @@ def polygon_boxes(df: DataFrame, key: str, geom: str, partition: Sequence[str])
 
 def cell_size(boxes: DataFrame, minimum: float = 1.0) -> float:
     """Twice the median box extent, at least ``minimum`` (one small aggregate)."""
-    extent = F.greatest(F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0"))
-    row = boxes.agg(F.percentile_approx(extent, 0.5).alias("m")).first()
+    row = boxes.agg(F.percentile_approx(_extent(), 0.5).alias("m")).first()
     median = row["m"] if row and row["m"] is not None else minimum
     return max(minimum, 2.0 * float(median))
 
 
+def _extent() -> Column:
+    return F.greatest(F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0"))
+
+
+def _cells(size: Column) -> Column:
+    """Grid cells ``struct<cx, cy>`` of cell ``size`` that the box covers."""
+    gx = F.sequence(F.floor(F.col("x0") / size).cast("long"), F.floor(F.col("x1") / size).cast("long"))
+    gy = F.sequence(F.floor(F.col("y0") / size).cast("long"), F.floor(F.col("y1") / size).cast("long"))
+    return F.flatten(F.transform(gx, lambda cx: F.transform(gy, lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")))))
+
+
 def overlapping_pairs(df: DataFrame, key: str, geom: str, partition: Sequence[str],
                       cell: float | None = None) -> DataFrame:
-    """``(partition..., key_a, key_b)``: pairs of different objects whose polygons overlap, ``key_a < key_b``."""
+    """``(partition..., key_a, key_b)``: pairs of different objects whose polygons overlap, ``key_a < key_b``.
+
+    A multi-level grid keeps the candidate join small whatever the size mix: a polygon
+    belongs to the level whose cells are at least as large as its box (so it covers at
+    most 2 x 2 cells there) and is probed at that level and every coarser level in use.
+    A pair meets once, at the coarser of its two levels, in the cell holding the
+    lower-left corner of the boxes' intersection.
+    """
     boxes = polygon_boxes(df, key, geom, partition)
-    size = cell or cell_size(boxes)
-    gx = F.sequence(F.floor(F.col("x0") / size).cast("long"), F.floor(F.col("x1") / size).cast("long"))
-    gy = F.sequence(F.floor(F.col("y0") / size).cast("long"), F.floor(F.col("y1") / size).cast("long"))
-    cells = boxes.select("*", F.explode(gx).alias("cx")).select("*", F.explode(gy).alias("cy"))
-    a = cells.select(*partition, "cx", "cy", *[F.col(c).alias(f"{c}_a") for c in [key, "part_no", "ring", "x0", "y0",
-                                                                                   "x1", "y1"]])
-    b = cells.select(*partition, "cx", "cy", *[F.col(c).alias(f"{c}_b") for c in [key, "part_no", "ring", "x0", "y0",
-                                                                                   "x1", "y1"]])
+    base = cell or cell_size(boxes)
+    ratio = F.greatest(_extent() / F.lit(base), F.lit(1.0))
+    boxes = boxes.withColumn("level", F.ceil(F.log2(ratio)).cast("int"))
+    boxes = materialize(boxes)
+    levels = sorted(r["level"] for r in boxes.select("level").distinct().collect())
+    if not levels:
+        return boxes.select(*partition, F.col(key).alias(f"{key}_a"), F.col(key).alias(f"{key}_b")).limit(0)
+    used = F.array(*[F.lit(v) for v in levels])
+    slim = boxes.select(*partition, key, "part_no", "level", "x0", "y0", "x1", "y1")
+    own = slim.select("*", F.col("level").alias("grid"), F.explode(_cells(F.lit(base) * F.pow(F.lit(2.0), "level")))
+                      .alias("c"))
+    probe_levels = F.filter(used, lambda v: v >= F.col("level"))
+    probes = slim.select("*", F.explode(probe_levels).alias("grid")).select(
+        "*", F.explode(_cells(F.lit(base) * F.pow(F.lit(2.0), F.col("grid")))).alias("c"))
+    cols = [key, "part_no", "level", "x0", "y0", "x1", "y1"]
+    a = probes.select(*partition, "grid", "c", *[F.col(c).alias(f"{c}_a") for c in cols])
+    b = own.select(*partition, "grid", "c", *[F.col(c).alias(f"{c}_b") for c in cols])
+    size = F.lit(base) * F.pow(F.lit(2.0), F.col("grid"))
     ix0, iy0 = F.greatest("x0_a", "x0_b"), F.greatest("y0_a", "y0_b")
     ix1, iy1 = F.least("x1_a", "x1_b"), F.least("y1_a", "y1_b")
-    pairs = a.join(b, [*partition, "cx", "cy"]).where(
-        (F.col(f"{key}_a") < F.col(f"{key}_b")) & (ix0 < ix1) & (iy0 < iy1)
-        & (F.floor(ix0 / size).cast("long") == F.col("cx")) & (F.floor(iy0 / size).cast("long") == F.col("cy")))
-    hits = pairs.where(rings_overlap(F.col("ring_a"), F.col("ring_b")))
-    return hits.select(*partition, F.col(f"{key}_a"), F.col(f"{key}_b")).distinct()
+    oriented = (F.col("level_a") < F.col("level_b")) | (
+        (F.col("level_a") == F.col("level_b")) & (F.col(f"{key}_a") < F.col(f"{key}_b")))
+    pairs = a.join(b, [*partition, "grid", "c"]).where(
+        (F.col(f"{key}_a") != F.col(f"{key}_b")) & oriented & (ix0 < ix1) & (iy0 < iy1)
+        & (F.floor(ix0 / size).cast("long") == F.col("c.cx")) & (F.floor(iy0 / size).cast("long") == F.col("c.cy")))
+    rings = boxes.select(key, "part_no", "ring")
+    with_rings = (pairs.select(*partition, f"{key}_a", "part_no_a", f"{key}_b", "part_no_b")
+                  .join(rings.select(F.col(key).alias(f"{key}_a"), F.col("part_no").alias("part_no_a"),
+                                     F.col("ring").alias("ring_a")), [f"{key}_a", "part_no_a"])
+                  .join(rings.select(F.col(key).alias(f"{key}_b"), F.col("part_no").alias("part_no_b"),
+                                     F.col("ring").alias("ring_b")), [f"{key}_b", "part_no_b"]))
+    hits = with_rings.where(rings_overlap(F.col("ring_a"), F.col("ring_b")))
+    lo = F.least(f"{key}_a", f"{key}_b")
+    hi = F.greatest(f"{key}_a", f"{key}_b")
+    return hits.select(*partition, lo.alias(f"{key}_a"), hi.alias(f"{key}_b")).distinct()
 
 
 def overlapping_pairs_all(df: DataFrame, key: str, geom: str, partition: Sequence[str]) -> DataFrame:

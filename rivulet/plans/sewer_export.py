@@ -167,13 +167,15 @@ def encode_dataset(dataset: dict[str, DataFrame], specs: list[X.ClassSpec], reg:
 def validate_transfer(spark: SparkSession, path: str) -> DataFrame:
     """Read a written transfer back and report ``(severity, class_name, obj_id, column, rule, message)``:
     repeated transfer ids and references that resolve to no object of the transfer."""
-    objects = xtf.read_objects(spark, path).select("class_tag", "tid", "xml")
+    # One parse of the files feeds both checks.
+    objects = xtf.read_objects(spark, path).select(
+        "class_tag", "tid", F.regexp_extract_all("xml", F.lit(r'<(\w+) REF="([^"]*)"'), F.lit(0)).alias("_refs"))
+    objects = materialize(objects)
     repeated = objects.groupBy("tid").agg(F.count(F.lit(1)).alias("n"), F.min("class_tag").alias("class_tag")).where(
         F.col("n") > 1).select(F.lit("error").alias("severity"), F.col("class_tag").alias("class_name"),
                                F.col("tid").alias("obj_id"), F.lit(None).cast("string").alias("column"),
                                F.lit("unique_tid").alias("rule"), F.lit("transfer id repeated").alias("message"))
-    refs = objects.select("class_tag", "tid", F.explode(
-        F.regexp_extract_all("xml", F.lit(r'<(\w+) REF="([^"]*)"'), F.lit(0))).alias("_r"))
+    refs = objects.select("class_tag", "tid", F.explode("_refs").alias("_r"))
     refs = refs.select("class_tag", "tid", F.regexp_extract("_r", r"<(\w+) ", 1).alias("column"),
                        F.regexp_extract("_r", r'REF="([^"]*)"', 1).alias("value"))
     known = objects.select(F.col("tid").alias("value")).distinct()

@@ -183,3 +183,17 @@ def test_area_overlaps_allow_shared_borders(spark):
     brute = overlapping_pairs_all(df, "obj_id", "detail_geometry", ["fk_owner"])
     assert got == sorted(tuple(r) for r in brute.collect())
     assert overlapping_pairs(df, "obj_id", "detail_geometry", ["fk_owner"], cell=3.0).count() == len(got)
+
+
+def test_area_overlaps_with_mixed_sizes_match_all_pairs(spark):
+    import random
+    rnd = random.Random(7)
+    rows = []
+    for i in range(300):
+        size = rnd.choice([0.5, 1, 2, 5, 40, 300])
+        x, y = rnd.uniform(0, 1000), rnd.uniform(0, 1000)
+        rows.append((rnd.choice(["m1", "m2"]), f"s{i:03d}", _square(x, y, size)))
+    df = spark.createDataFrame(rows, f"fk_owner string, obj_id string, detail_geometry {GEOMETRY}")
+    got = sorted(tuple(r) for r in overlapping_pairs(df, "obj_id", "detail_geometry", ["fk_owner"]).collect())
+    brute = sorted(tuple(r) for r in overlapping_pairs_all(df, "obj_id", "detail_geometry", ["fk_owner"]).collect())
+    assert got == brute and len(got) > 0
