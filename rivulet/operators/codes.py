@@ -1,7 +1,9 @@
 """Code lists: decode codes to labels and encode labels to codes.
 
 A code list is small and bounded by its model (tens to a few hundred entries per
-list), so it is broadcast; the big side never shuffles for a lookup.
+list), so it is broadcast and the big side never shuffles for a lookup. The bound is
+checked, not assumed: a list larger than :data:`MAX_BROADCAST_ROWS` is joined by a
+shuffle instead.
 """
 
 from __future__ import annotations
@@ -10,6 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Largest lookup table that is broadcast to every task.
+MAX_BROADCAST_ROWS = 200_000
+_checked: dict[int, bool] = {}
+
+
+def bounded_broadcast(df: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``limit`` rows, else ``df`` itself.
+
+    The size is checked with one bounded count per distinct plan, remembered for the session.
+    """
+    key = df.semanticHash()
+    if key not in _checked:
+        _checked[key] = df.limit(limit + 1).count() <= limit
+    return F.broadcast(df) if _checked[key] else df
+
+
 def code_list(value_list: DataFrame, list_name: str, label: str = "value_de") -> DataFrame:
     """``(code, label)`` of one list; a code listed twice keeps its smallest label."""
     return (value_list.where(F.col("list_name") == F.lit(list_name))
@@ -20,7 +38,7 @@ def decode(df: DataFrame, col: str, value_list: DataFrame, list_name: str, out:
            label: str = "value_de") -> DataFrame:
     """Add ``out``: the label of ``col`` in the list; null or unknown codes give null."""
     codes = code_list(value_list, list_name, label).withColumnRenamed("code", "_code")
-    joined = df.join(F.broadcast(codes), df[col] == codes["_code"], "left")
+    joined = df.join(bounded_broadcast(codes), df[col] == codes["_code"], "left")
     return joined.select(*[df[c] for c in df.columns], F.col("_label").alias(out))
 
 
@@ -38,7 +56,7 @@ def encode(df: DataFrame, col: str, lookup: DataFrame, list_name: str, out: str)
     """Add ``out``: the code of label ``col`` in list ``list_name``; unknown labels give null."""
     codes = lookup.where(F.col("list_name") == F.lit(list_name)).select(
         F.col("label").alias("_label"), F.col("code").alias("_code"))
-    joined = df.join(F.broadcast(codes), df[col] == codes["_label"], "left")
+    joined = df.join(bounded_broadcast(codes), df[col] == codes["_label"], "left")
     return joined.select(*[df[c] for c in df.columns], F.col("_code").alias(out))
 
 
@@ -46,7 +64,7 @@ def unknown_labels(df: DataFrame, col: str, lookup: DataFrame, list_name: str, c
                    key: str = "obj_id") -> DataFrame:
     """Issue rows for labels that no code of the list carries."""
     codes = lookup.where(F.col("list_name") == F.lit(list_name)).select(F.col("label").alias(col))
-    missing = df.where(F.col(col).isNotNull()).join(F.broadcast(codes), col, "left_anti")
+    missing = df.where(F.col(col).isNotNull()).join(bounded_broadcast(codes), col, "left_anti")
     return missing.select(
         F.lit("warning").alias("severity"), F.lit(class_name).alias("class_name"),
         F.col(key).cast("string").alias("obj_id"), F.lit(col).alias("column"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rivulet.functions import text as T
 from rivulet.operators import selection as S
-from rivulet.operators.codes import code_list
+from rivulet.operators.codes import bounded_broadcast, code_list
 from rivulet.operators.merge import latest_rows, reject_orphans
 from rivulet.plans import subset as plan_subset
 from rivulet.session import materialize, output_dir
@@ -124,7 +124,7 @@ def encode_class(df: DataFrame, spec: X.ClassSpec, value_list: DataFrame, organi
         name, kind, col = fdef[0], fdef[1], fdef[2]
         if kind == "code":
             codes = code_list(value_list, fdef[3]).select(F.col("code").alias(f"_c{i}"), F.col("_label").alias(f"_l{i}"))
-            rows = rows.join(F.broadcast(codes), rows[col] == codes[f"_c{i}"], "left").drop(f"_c{i}")
+            rows = rows.join(bounded_broadcast(codes), rows[col] == codes[f"_c{i}"], "left").drop(f"_c{i}")
             body.append(xtf.text_element(name, F.col(f"_l{i}")))
         elif kind == "text":
             body.append(xtf.text_element(name, F.col(col)))
