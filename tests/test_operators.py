@@ -197,3 +197,17 @@ def test_area_overlaps_with_mixed_sizes_match_all_pairs(spark):
     got = sorted(tuple(r) for r in overlapping_pairs(df, "obj_id", "detail_geometry", ["fk_owner"]).collect())
     brute = sorted(tuple(r) for r in overlapping_pairs_all(df, "obj_id", "detail_geometry", ["fk_owner"]).collect())
     assert got == brute and len(got) > 0
+
+
+def test_quality_gate_fails_on_errors(spark):
+    import pytest
+    import tempfile
+
+    from rivulet.plans import checks
+    from conftest import data_dir
+
+    out = tempfile.mkdtemp(prefix="gate-")
+    with pytest.raises(checks.QualityGateError):
+        checks.quality_report(spark, data_dir("sf0.001"), out_dir=f"{out}/run", fail_on_error=True)
+    gate = spark.read.parquet(f"{out}/run/gate").first()
+    assert gate.status == "failed" and gate.n_errors > 0
