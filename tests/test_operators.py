@@ -211,3 +211,28 @@ def test_quality_gate_fails_on_errors(spark):
         checks.quality_report(spark, data_dir("sf0.001"), out_dir=f"{out}/run", fail_on_error=True)
     gate = spark.read.parquet(f"{out}/run/gate").first()
     assert gate.status == "failed" and gate.n_errors > 0
+
+
+def test_map_columns_fan_out_and_repairs(spark):
+    from rivulet.operators import mapping as MP
+
+    df = spark.createDataFrame([("a", "unbekannt", 1, "Fountain"), ("b", "Main St", 2, None)],
+                               "obj_id string, identifier string, n int, kind string")
+    mapped = MP.map_columns(df, {"OBJ_ID": "obj_id", "Bezeichnung": F.upper("identifier"),
+                                 "Datenherr": MP.Const("unknown")},
+                            [("OBJ_ID", "string"), ("Bezeichnung", "string"), ("Datenherr", "string"),
+                             ("Baujahr", "int")])
+    assert [tuple(r) for r in mapped.orderBy("OBJ_ID").collect()] == [
+        ("a", "UNBEKANNT", "unknown", None), ("b", "MAIN ST", "unknown", None)]
+    assert dict(mapped.dtypes)["Baujahr"] == "int"
+    parts = MP.fan_out(df, {"anlage": (F.col("kind") == "Fountain", {"id": "obj_id"}),
+                            "hausanschluss": (F.col("kind").isNull() | (F.col("kind") != "Fountain"), {"id": "obj_id"}),
+                            "leitung": (None, {"id": "obj_id"})})
+    assert {k: sorted(r.id for r in v.collect()) for k, v in parts.items()} == {
+        "anlage": ["a"], "hausanschluss": ["b"], "leitung": ["a", "b"]}
+    fixed = MP.repair_rows(df, [("identifier", F.col("identifier") == "unbekannt", F.col("obj_id"))])
+    assert sorted(r.identifier for r in fixed.collect()) == ["Main St", "a"]
+    kept = MP.delete_rows(df, spark.createDataFrame([("a",), (None,)], "obj_id string"))
+    assert [r.obj_id for r in kept.collect()] == ["b"]
+    tagged = MP.assign_baskets({"kanal": df, "untersuchung": df}, {"untersuchung": 5}, default=3)
+    assert {k: v.first().t_basket for k, v in tagged.items()} == {"kanal": 3, "untersuchung": 5}
