@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.operators.ranking import row_positions
+from rivulet.session import materialize
 
 
 def assign_surrogate_keys(tables: Mapping[str, DataFrame], key: str = "obj_id",
@@ -27,7 +28,9 @@ def assign_surrogate_keys(tables: Mapping[str, DataFrame], key: str = "obj_id",
     union = parts[0]
     for part in parts[1:]:
         union = union.unionByName(part)
-    distinct = union.distinct()
+    # Numbering reads its input twice (positions, then per-task counts): store the
+    # distinct keys once so the source tables are scanned once.
+    distinct = materialize(union.distinct())
     order = [F.col("root_class").asc(), F.col(key).asc()] + ([F.col(role).asc()] if role else [])
     ranked = row_positions(distinct, order, name="_pos")
     out = [F.col("root_class"), F.col(key)] + ([F.col(role)] if role else [])
