@@ -198,13 +198,17 @@ def rewire_split_edges(spark: SparkSession, register_dir: str) -> DataFrame:
     return W.rewire_split_edges(reg["water_pipe"], reg["water_valve"])
 
 
-def export_water_hydraulic(spark: SparkSession, register_dir: str) -> DataFrame:
+def export_water_hydraulic(spark: SparkSession, register_dir: str, out_dir: str | None = None) -> DataFrame:
     """Water export with the hydraulic graph: ``(exchange_class, obj_id, from_node, to_node, source_id)``.
 
     Nodes ("hydraulischer_knoten") are the pipe end nodes plus one node per cutting
-    valve; edges ("hydraulischer_strang") run between them along the split pipes.
+    valve; edges ("hydraulischer_strang") run between them along the split pipes. The
+    transfer (pipe pieces, valves, nodes and edges) is written under ``out_dir``.
     """
+    from rivulet.plans.water_transfer import write_water_transfer
+
     reg = Register(spark, register_dir)
+    write_water_transfer(reg, out_dir or output_dir(spark, "export_water_hydraulic"), hydraulics=True)
     pipe, valve = reg["water_pipe"], reg["water_valve"]
     nodes = W.hydraulic_nodes(pipe, valve).select(
         F.lit("hydraulischer_knoten").alias("exchange_class"), F.col("node_id").alias("obj_id"),

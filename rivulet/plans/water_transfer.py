@@ -42,8 +42,33 @@ def pipe_pieces(pipe: DataFrame, valve: DataFrame) -> tuple[DataFrame, DataFrame
     return rows, issues
 
 
-def write_water_transfer(reg: Register, target: str) -> str:
-    """Write the water transfer under ``target`` (``water.xtf``, its check and issue tables)."""
+def hydraulic_lines(pipe: DataFrame, valve: DataFrame, piece_keys: DataFrame, first_key: int,
+                    value_list: DataFrame) -> DataFrame:
+    """Transfer lines of the hydraulic graph: one node per pipe end and per cutting valve,
+    one edge per pipe piece between them, keyed from ``first_key`` on."""
+    nodes = W.hydraulic_nodes(pipe, valve)
+    edges = W.rewire_split_edges(pipe, valve)
+    keys = K.assign_surrogate_keys(
+        {"knoten": nodes.select(F.col("node_id").alias("obj_id")),
+         "strang": edges.select(F.col("edge_id").alias("obj_id"))})
+    keys = materialize(keys.select("root_class", "obj_id", T.object_id(F.col("t_id") + F.lit(first_key)).alias("tid")))
+    node_keys = keys.where(F.col("root_class") == F.lit("knoten")).select(F.col("obj_id").alias("node_id"), "tid")
+    knoten = nodes.join(node_keys, "node_id").select(F.col("tid").alias("obj_id"), "node_id", "kind")
+    strang = (edges.join(keys.where(F.col("root_class") == F.lit("strang")).select(
+                  F.col("obj_id").alias("edge_id"), F.col("tid").alias("obj_id")), "edge_id")
+              .join(node_keys.select(F.col("node_id").alias("from_node"), F.col("tid").alias("from_ref")), "from_node", "left")
+              .join(node_keys.select(F.col("node_id").alias("to_node"), F.col("tid").alias("to_ref")), "to_node", "left")
+              .withColumn("_role", F.coalesce("valve_id", F.lit(-1).cast("bigint")))
+              .join(piece_keys.select("pipe_id", "_role", F.col("obj_id").alias("leitung_ref")), ["pipe_id", "_role"], "left"))
+    return encode_class(knoten, X.HYDRAULISCHER_KNOTEN, value_list, None).unionByName(
+        encode_class(strang, X.HYDRAULISCHER_STRANG, value_list, None))
+
+
+def write_water_transfer(reg: Register, target: str, hydraulics: bool = False) -> str:
+    """Write the water transfer under ``target`` (``water.xtf``, its check and issue tables).
+
+    With ``hydraulics`` the hydraulic graph is written too: valves become nodes that
+    reconnect the split pipe pieces."""
     spark = reg.spark
     pipe, valve = reg["water_pipe"], reg["water_valve"]
     pieces, issues = pipe_pieces(pipe, valve)
@@ -65,8 +90,13 @@ def write_water_transfer(reg: Register, target: str) -> str:
         G.first_vertex(F.col("geometry")).getField("z").alias("height"),
         G.force_2d(G.to_lv95(F.col("geometry"))).alias("geometry"))
     absperr = v2.join(keys.where(F.col("root_class") == F.lit("absperrorgan")).select("id", "obj_id"), "id")
-    lines = materialize(encode_class(leitung, X.LEITUNG, reg["value_list"], None).unionByName(
-        encode_class(absperr, X.ABSPERRORGAN, reg["value_list"], None)))
+    lines = encode_class(leitung, X.LEITUNG, reg["value_list"], None).unionByName(
+        encode_class(absperr, X.ABSPERRORGAN, reg["value_list"], None))
+    if hydraulics:
+        first_key = keys.agg(F.max("t_id")).first()[0]
+        lines = lines.unionByName(hydraulic_lines(pipe, valve, piece_keys,
+                                                  0 if first_key is None else first_key + 1, reg["value_list"]))
+    lines = materialize(lines)
     path = f"{target}/water.xtf"
     n_files = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
     xtf.write_transfer(lines, path, [X.MODEL_WATER], n_files)

@@ -145,3 +145,13 @@ ERHALTUNGSEREIGNIS_LINK = ClassSpec(
 DSS_CLASSES = DSS_ORGANISATIONS + [
     _in_topic(s, TOPIC_DSS, BASKET_DSS) for s in [KANAL, NORMSCHACHT, ABWASSERKNOTEN, HALTUNG, HALTUNGSPUNKT]
 ] + [ERHALTUNGSEREIGNIS, ERHALTUNGSEREIGNIS_LINK]
+
+# Hydraulic graph of the water transfer: nodes (pipe ends and valves) and the edges
+# between them along the split pipes.
+HYDRAULISCHER_KNOTEN = ClassSpec("hydraulischer_knoten", "Hydraulischer_Knoten", TOPIC_WATER, 1, [
+    ("Name_Nummer", "text", "node_id"), ("Knotentyp", "text", "kind"),
+], provenance=False)
+HYDRAULISCHER_STRANG = ClassSpec("hydraulischer_strang", "Hydraulischer_Strang", TOPIC_WATER, 1, [
+    ("Name_Nummer", "text", "edge_id"), ("von_Hydr_KnotenRef", "ref", "from_ref"), ("bis_Hydr_KnotenRef", "ref", "to_ref"),
+    ("LeitungRef", "ref", "leitung_ref"),
+], provenance=False)
