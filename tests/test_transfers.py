@@ -74,3 +74,16 @@ def test_self_referencing_organisation(spark):
     assert len(org) == 1
     assert org[0].obj_id == org[0].fk_dataowner == org[0].fk_provider == "chtest0000000001"
     assert org[0].remark is None
+
+
+def test_water_transfer_with_hydraulics(spark):
+    from rivulet.plans import water
+
+    out = tempfile.mkdtemp(prefix="water-")
+    catalogue = water.export_water_hydraulic(spark, data_dir("odd"), out_dir=out)
+    objects = xtf.read_objects(spark, f"{out}/water.xtf")
+    per_class = {r.class_tag.rsplit(".", 1)[-1]: r["count"] for r in objects.groupBy("class_tag").count().collect()}
+    pieces = water.split_pipes_at_valves(spark, data_dir("odd")).count()
+    assert per_class["Leitung"] == pieces == per_class["Hydraulischer_Strang"]
+    assert per_class["Hydraulischer_Knoten"] == catalogue.where("exchange_class = 'hydraulischer_knoten'").count()
+    assert spark.read.parquet(f"{out}/water_validation").count() == 0
