@@ -34,7 +34,9 @@ def test_strip_control_chars(spark):
 
 
 def test_clamp(spark):
-    clamp = lambda c: N.clamp(c, 1800, 2100)
+    def clamp(c):
+        return N.clamp(c, 1800, 2100)
+
     assert [one(spark, clamp, v, "int") for v in (1700, 2200, None, 1950)] == [1800, 2100, 1800, 1950]
     assert one(spark, lambda c: N.clamp(c, 1800, 2100, keep_null=True), None, "int") is None
 
@@ -47,7 +49,9 @@ def test_normalize_angle(spark):
 
 def test_object_id_and_tri_state(spark):
     assert one(spark, T.object_id, 42, "bigint") == "ch00000000000042"
-    state = lambda c: T.tri_state(c, "geschlossen", "offen", "unbekannt")
+    def state(c):
+        return T.tri_state(c, "geschlossen", "offen", "unbekannt")
+
     assert [one(spark, state, v, "boolean") for v in (None, True, False)] == ["unbekannt", "geschlossen", "offen"]
 
 
