@@ -76,8 +76,15 @@ def preview_changes(target: DataFrame, incoming: DataFrame, key: str,
 
 def reject_orphans(df: DataFrame, fk: str, parent: DataFrame, parent_key: str = "obj_id",
                    flag: str = "kept") -> DataFrame:
-    """Add ``flag``: true when ``fk`` names an existing parent, false for null, empty or unknown."""
-    keys = parent.select(F.col(parent_key).alias("_parent")).where(F.col("_parent").isNotNull()).distinct()
-    keys = keys.withColumn("_hit", F.lit(True))
-    joined = df.join(keys, df[fk] == keys["_parent"], "left")
-    return joined.select(*[df[c] for c in df.columns], F.coalesce(F.col("_hit"), F.lit(False)).alias(flag))
+    """Add ``flag``: true when ``fk`` names an existing parent, false for null, empty or unknown.
+
+    The distinct unknown values are found first (see
+    :func:`rivulet.operators.selection.missing_values`), so the rows are flagged without
+    being shuffled when few references dangle.
+    """
+    from rivulet.operators.selection import missing_values
+
+    missing = missing_values(df, fk, parent, parent_key)
+    joined = df.join(missing, df[fk] == missing["_v"], "left")
+    kept = F.col(fk).isNotNull() & F.col("_missing").isNull()
+    return joined.select(*[df[c] for c in df.columns], kept.alias(flag))

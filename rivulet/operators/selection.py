@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rivulet.operators.codes import bounded_broadcast
+from rivulet.session import materialize
+
 
 def ids(df: DataFrame, col: str = "obj_id", name: str = "obj_id") -> DataFrame:
     """Distinct non-null values of ``col`` as a selection."""
@@ -114,6 +117,19 @@ def reach_points_of_reaches(reaches: DataFrame, reach_point: DataFrame) -> DataF
     return reach_point.select("obj_id").join(ends, "obj_id", "left_semi").distinct()
 
 
+def missing_values(df: DataFrame, col: str, keys: DataFrame, key: str = "obj_id") -> DataFrame:
+    """Distinct non-null values of ``col`` that are no ``key`` of ``keys``: ``(_v, _missing)``.
+
+    Only distinct values meet the key table, and the result (usually a handful of dangling
+    values) is stored once; it is broadcast when its checked size allows, so the rows of
+    ``df`` never shuffle to be flagged.
+    """
+    values = df.select(F.col(col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    known = keys.select(F.col(key).alias("_v"))
+    missing = materialize(values.join(known, "_v", "left_anti").withColumn("_missing", F.lit(True)))
+    return bounded_broadcast(missing)
+
+
 def null_outside_refs(df: DataFrame, fk: str, scope: DataFrame | None) -> DataFrame:
     """Keep every row, but null ``fk`` where its target is not in ``scope``.
 
@@ -121,9 +137,9 @@ def null_outside_refs(df: DataFrame, fk: str, scope: DataFrame | None) -> DataFr
     """
     if scope is None:
         return df
-    inside = scope.select(F.col("obj_id").alias("_scope_id")).distinct().withColumn("_in_scope", F.lit(True))
-    joined = df.join(inside, df[fk] == inside["_scope_id"], "left")
-    kept = F.when(F.col("_in_scope"), F.col(fk))
+    missing = missing_values(df, fk, scope)
+    joined = df.join(missing, df[fk] == missing["_v"], "left")
+    kept = F.when(F.col("_missing").isNull(), F.col(fk))
     return joined.select(*[kept.alias(c) if c == fk else df[c] for c in df.columns])
 
 
