@@ -318,3 +318,47 @@ SUMMARIZE_BASKETS_SQL = f"""
 SELECT t_basket, count(*) AS n_objects, min(obj_id) AS min_obj_id, max(obj_id) AS max_obj_id
 FROM ({EXPORT_KEK_SQL}) GROUP BY t_basket
 """
+
+
+def compare_export_counts(spark: SparkSession, register_dir: str) -> DataFrame:
+    """Both sides of a full KEK export counted per exchange class, so losses show:
+    ``(exchange_class, n_register, n_exported, n_left_out)``.
+
+    The register side counts the application rows a class is made from (subclass rows,
+    distinct damages); the export side counts exported objects. Subclass rows without a
+    structure row and damages without their inspection are left out.
+    """
+    reg = Register(spark, register_dir)
+    dataset = network_dataset(reg)
+    dataset.update(inspection_dataset(reg, dataset, False, None))
+    exported = catalogue(dataset).groupBy("exchange_class").agg(F.count(F.lit(1)).alias("n_exported"))
+    sources = {"organisation": reg["organisation"], "kanal": reg["channel"], "normschacht": reg["manhole"],
+               "abwasserknoten": reg["ww_node"], "haltung": reg["reach"], "haltungspunkt": reg["reach_point"],
+               "untersuchung": reg["examination"], "kanalschaden": reg["damage"]}
+    held = None
+    for cls, df in sources.items():
+        part = df.select(F.lit(cls).alias("exchange_class"), "obj_id").distinct()
+        held = part if held is None else held.unionByName(part)
+    counted = held.groupBy("exchange_class").agg(F.count(F.lit(1)).alias("n_register"))
+    joined = counted.join(exported, "exchange_class", "left")
+    n_exported = F.coalesce(F.col("n_exported"), F.lit(0)).cast("bigint")
+    return joined.select("exchange_class", F.col("n_register").cast("bigint"), n_exported.alias("n_exported"),
+                         (F.col("n_register") - n_exported).cast("bigint").alias("n_left_out"))
+
+
+COMPARE_EXPORT_COUNTS_SQL = f"""
+WITH held AS (
+  SELECT 'organisation' AS exchange_class, count(DISTINCT obj_id) AS n_register FROM organisation
+  UNION ALL SELECT 'kanal', count(DISTINCT obj_id) FROM channel
+  UNION ALL SELECT 'normschacht', count(DISTINCT obj_id) FROM manhole
+  UNION ALL SELECT 'abwasserknoten', count(DISTINCT obj_id) FROM ww_node
+  UNION ALL SELECT 'haltung', count(DISTINCT obj_id) FROM reach
+  UNION ALL SELECT 'haltungspunkt', count(DISTINCT obj_id) FROM reach_point
+  UNION ALL SELECT 'untersuchung', count(DISTINCT obj_id) FROM examination
+  UNION ALL SELECT 'kanalschaden', count(DISTINCT obj_id) FROM damage),
+exported AS (SELECT exchange_class, count(*) AS n_exported FROM ({EXPORT_KEK_SQL}) GROUP BY 1)
+SELECT h.exchange_class, CAST(h.n_register AS BIGINT) AS n_register,
+       CAST(coalesce(e.n_exported, 0) AS BIGINT) AS n_exported,
+       CAST(h.n_register - coalesce(e.n_exported, 0) AS BIGINT) AS n_left_out
+FROM held h LEFT JOIN exported e USING (exchange_class)
+"""
