@@ -74,7 +74,3 @@ def object_keys(tables: Mapping[str, DataFrame], key: str = "id", prefix: str =
     """Dense keys for integer-keyed objects plus exchange ids ``prefix`` + zero-padded ``t_id``."""
     keys = assign_surrogate_keys(tables, key=key, key_type="bigint")
     return keys.withColumn("obj_id", F.format_string(f"{prefix}%0{digits}d", F.col("t_id")))
-
-
-def key_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols)
