@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import matching as M
 from rivulet.operators.merge import latest_rows, merge_links, preview_changes, reject_orphans, upsert
-from rivulet.session import output_dir
+from rivulet.session import materialize, output_dir
 from rivulet.sources.register import Register
 from rivulet.sources.versioned import publish_version, read_current, write_table
 
@@ -187,9 +187,14 @@ FROM (SELECT DISTINCT obj_id FROM examination) e LEFT JOIN links l ON l.examinat
 
 
 def order_damages(spark: SparkSession, register_dir: str) -> DataFrame:
-    """Number each inspection's current damages by distance along the pipe."""
+    """Number each inspection's current damages by distance along the pipe.
+
+    The current rows (three narrow columns) are stored once: the numbering reads its
+    input twice, and the deliveries should be scanned and reduced only once.
+    """
     damage = Register(spark, register_dir)["damage"]
-    return M.order_damages(latest_rows(damage.select("obj_id", "fk_examination", "distance", "last_modification")))
+    current = latest_rows(damage.select("obj_id", "fk_examination", "distance", "last_modification"))
+    return M.order_damages(materialize(current.select("obj_id", "fk_examination", "distance")))
 
 
 ORDER_DAMAGES_SQL = f"""
