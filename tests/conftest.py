@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -6,11 +5,6 @@ import pytest
 from rivulet.session import local_session
 
 
-def data_dir(name: str) -> str:
-    """A folder of register tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(app="rivulet-tests", partitions=8,

@@ -208,7 +208,7 @@ def test_quality_gate_fails_on_errors(spark):
     import tempfile
 
     from rivulet.plans import checks
-    from conftest import data_dir
+    from helpers import data_dir
 
     out = tempfile.mkdtemp(prefix="gate-")
     with pytest.raises(checks.QualityGateError):

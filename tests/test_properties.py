@@ -14,8 +14,7 @@ from rivulet.functions import text as T
 from rivulet.plans import checks, inspections, mapping, subset
 from rivulet.specs.register import GEOMETRY
 
-from conftest import data_dir
-from helpers import rows_of
+from helpers import data_dir, rows_of
 
 
 def test_normalize_angle_matches_formula(spark):

@@ -10,7 +10,7 @@ from rivulet.sources.register import read_table
 from rivulet.sources.versioned import read_current
 from rivulet.streaming.deliveries import merge_delivery_stream
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 def test_stream_of_deliveries_matches_one_merge(spark):

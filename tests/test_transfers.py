@@ -10,7 +10,7 @@ from rivulet.plans import sewer_export, sewer_import, transfers
 from rivulet.sources import xtf
 from rivulet.sources.versioned import read_current
 
-from conftest import data_dir
+from helpers import data_dir
 
 TABLES = ["organisation", "ww_structure", "channel", "manhole", "ww_node", "reach", "reach_point", "examination",
           "damage", "maintenance_event_links"]
