@@ -14,18 +14,22 @@ from pyspark.sql import functions as F
 
 # Largest lookup table that is broadcast to every task.
 MAX_BROADCAST_ROWS = 200_000
-_checked: dict[int, bool] = {}
+_checked: dict[tuple[int, int], bool] = {}
 
 
-def bounded_broadcast(df: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``limit`` rows, else ``df`` itself.
-
-    The size is checked with one bounded count per distinct plan, remembered for the session.
-    """
-    key = df.semanticHash()
+def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
+    """Whether ``df`` holds at most ``limit`` rows (:data:`MAX_BROADCAST_ROWS` by default):
+    one bounded count per distinct plan and limit, remembered for the session."""
+    limit = MAX_BROADCAST_ROWS if limit is None else limit
+    key = (df.semanticHash(), limit)
     if key not in _checked:
         _checked[key] = df.limit(limit + 1).count() <= limit
-    return F.broadcast(df) if _checked[key] else df
+    return _checked[key]
+
+
+def bounded_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``limit`` rows, else ``df`` itself."""
+    return F.broadcast(df) if fits_broadcast(df, limit) else df
 
 
 def code_list(value_list: DataFrame, list_name: str, label: str = "value_de") -> DataFrame:

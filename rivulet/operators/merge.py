@@ -88,3 +88,25 @@ def reject_orphans(df: DataFrame, fk: str, parent: DataFrame, parent_key: str =
     joined = df.join(missing, df[fk] == missing["_v"], "left")
     kept = F.col(fk).isNotNull() & F.col("_missing").isNull()
     return joined.select(*[df[c] for c in df.columns], kept.alias(flag))
+
+
+def merge_into(target: DataFrame, incoming: DataFrame, key: str, columns: Sequence[str] | None = None
+               ) -> tuple[DataFrame, DataFrame]:
+    """Upsert ``incoming`` into ``target`` and label each incoming key: ``(merged, status)``.
+
+    ``incoming`` must hold one row per key. When its keys fit a broadcast (checked), the
+    target is split map-side into rows the delivery touches and rows it does not: only
+    the touched rows meet the delivery, and the rest pass through without a shuffle, so
+    merging a small delivery into a large register moves little data. Otherwise both
+    sides are joined in full. Either way the result equals :func:`upsert` and
+    :func:`preview_changes`.
+    """
+    from rivulet.operators.codes import fits_broadcast
+
+    keys = incoming.select(key)
+    if fits_broadcast(keys):
+        touched = target.join(F.broadcast(keys), key, "left_semi")
+        untouched = target.join(F.broadcast(keys), key, "left_anti")
+        merged = untouched.unionByName(upsert(touched, incoming, key, columns))
+        return merged, preview_changes(touched, incoming, key)
+    return upsert(target, incoming, key, columns), preview_changes(target, incoming, key)

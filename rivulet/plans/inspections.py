@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import matching as M
-from rivulet.operators.merge import latest_rows, merge_links, preview_changes, reject_orphans, upsert
+from rivulet.operators.codes import fits_broadcast
+from rivulet.operators.merge import latest_rows, merge_into, merge_links, preview_changes, reject_orphans
 from rivulet.session import materialize, output_dir
 from rivulet.sources.register import Register
 from rivulet.sources.versioned import publish_version, read_current, write_table
@@ -34,9 +35,14 @@ def merge_deliveries(register: DataFrame | None, deliveries: DataFrame) -> DataF
     incoming = latest_rows(deliveries.select(*DAMAGE_COLUMNS))
     if register is None:
         return incoming
-    newer = incoming.join(register.select("obj_id", F.col("last_modification").alias("_held")), "obj_id", "left")
+    register = register.select(*DAMAGE_COLUMNS)
+    keys = incoming.select("obj_id")
+    # A small delivery only needs the register rows it touches (a map-side semi-join).
+    held = register.join(F.broadcast(keys), "obj_id", "left_semi") if fits_broadcast(keys) else register
+    newer = incoming.join(held.select("obj_id", F.col("last_modification").alias("_held")), "obj_id", "left")
     newer = newer.where(F.col("_held").isNull() | (F.col("last_modification") >= F.col("_held"))).drop("_held")
-    return upsert(register.select(*DAMAGE_COLUMNS), newer, "obj_id")
+    merged, _ = merge_into(register, newer, "obj_id")
+    return merged
 
 
 def merge_damage_deliveries(spark: SparkSession, register_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -240,3 +240,23 @@ def test_map_columns_fan_out_and_repairs(spark):
     assert [r.obj_id for r in kept.collect()] == ["b"]
     tagged = MP.assign_baskets({"kanal": df, "untersuchung": df}, {"untersuchung": 5}, default=3)
     assert {k: v.first().t_basket for k, v in tagged.items()} == {"kanal": 3, "untersuchung": 5}
+
+
+def test_merge_into_small_and_large_deliveries_agree(spark):
+    from rivulet.operators import codes as C
+
+    target = spark.createDataFrame([(f"k{i}", i, "x") for i in range(50)], "obj_id string, v int, keep string")
+    incoming = spark.createDataFrame([("k1", None), ("k2", 2), ("new", 7)], "obj_id string, v int")
+    merged, status = MG.merge_into(target, incoming, "obj_id")
+    expected = MG.upsert(target, incoming, "obj_id")
+    assert sorted(tuple(r) for r in merged.collect()) == sorted(tuple(r) for r in expected.collect())
+    assert sorted(tuple(r) for r in status.collect()) == [("k1", "MODIFIED"), ("k2", "EXISTING"), ("new", "NEW")]
+    before = C.MAX_BROADCAST_ROWS
+    try:
+        C.MAX_BROADCAST_ROWS = 1
+        assert not C.fits_broadcast(incoming.select("obj_id"))
+        merged_big, status_big = MG.merge_into(target, incoming, "obj_id")
+    finally:
+        C.MAX_BROADCAST_ROWS = before
+    assert sorted(tuple(r) for r in merged_big.collect()) == sorted(tuple(r) for r in expected.collect())
+    assert sorted(tuple(r) for r in status_big.collect()) == sorted(tuple(r) for r in status.collect())
