@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rivulet.functions import text as T
 from rivulet.operators import selection as S
@@ -164,20 +165,48 @@ def encode_dataset(dataset: dict[str, DataFrame], specs: list[X.ClassSpec], reg:
     return lines
 
 
-def validate_transfer(spark: SparkSession, path: str) -> DataFrame:
+def _object_refs(spark: SparkSession, path: str, specs) -> DataFrame:
+    """``(class_tag, tid, _refs array<struct<column, value>>)`` of every object in the files.
+
+    With class specs, Spark's XML reader reads each class in the JVM; without, the files
+    are cut into objects (one task per file) and references are taken from the raw XML.
+    """
+    if specs is None:
+        objects = xtf.read_objects(spark, path)
+        found = F.regexp_extract_all("xml", F.lit(r'<(\w+) REF="([^"]*)"'), F.lit(0))
+        refs = F.transform(found, lambda r: F.struct(F.regexp_extract(r, r"<(\w+) ", 1).alias("column"),
+                                                     F.regexp_extract(r, r'REF="([^"]*)"', 1).alias("value")))
+        return objects.select("class_tag", "tid", refs.alias("_refs"))
+    out = None
+    for spec in specs:
+        names = [f[0] for f in spec.fields if f[1] == "ref"]
+        schema = StructType([StructField("_TID", StringType())] + [
+            StructField(n, StructType([StructField("_REF", StringType())])) for n in names])
+        rows = (spark.read.format("xml").option("rowTag", spec.tag).option("recursiveFileLookup", "true")
+                .schema(schema).load(path))
+        refs = F.array(*[F.struct(F.lit(n).alias("column"), F.col(f"`{n}`._REF").alias("value")) for n in names]) \
+            if names else F.array().cast("array<struct<column:string,value:string>>")
+        part = rows.select(F.lit(spec.tag).alias("class_tag"), F.col("_TID").alias("tid"),
+                           F.filter(refs, lambda r: r.getField("value").isNotNull()).alias("_refs"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def validate_transfer(spark: SparkSession, path: str, specs=None) -> DataFrame:
     """Read a written transfer back and report ``(severity, class_name, obj_id, column, rule, message)``:
-    repeated transfer ids and references that resolve to no object of the transfer."""
-    # One parse of the files feeds both checks.
-    objects = xtf.read_objects(spark, path).select(
-        "class_tag", "tid", F.regexp_extract_all("xml", F.lit(r'<(\w+) REF="([^"]*)"'), F.lit(0)).alias("_refs"))
-    objects = materialize(objects)
+    repeated transfer ids and references that resolve to no object of the transfer.
+
+    ``specs`` names the classes the transfer holds, so each is read by Spark's XML reader;
+    without them any transfer is read object by object.
+    """
+    # One read of the files feeds both checks.
+    objects = materialize(_object_refs(spark, path, specs))
     repeated = objects.groupBy("tid").agg(F.count(F.lit(1)).alias("n"), F.min("class_tag").alias("class_tag")).where(
         F.col("n") > 1).select(F.lit("error").alias("severity"), F.col("class_tag").alias("class_name"),
                                F.col("tid").alias("obj_id"), F.lit(None).cast("string").alias("column"),
                                F.lit("unique_tid").alias("rule"), F.lit("transfer id repeated").alias("message"))
-    refs = objects.select("class_tag", "tid", F.explode("_refs").alias("_r"))
-    refs = refs.select("class_tag", "tid", F.regexp_extract("_r", r"<(\w+) ", 1).alias("column"),
-                       F.regexp_extract("_r", r'REF="([^"]*)"', 1).alias("value"))
+    refs = objects.select("class_tag", "tid", F.explode("_refs").alias("_r")).select(
+        "class_tag", "tid", F.col("_r.column").alias("column"), F.col("_r.value").alias("value"))
     known = objects.select(F.col("tid").alias("value")).distinct()
     dangling = refs.join(known, "value", "left_anti").select(
         F.lit("error").alias("severity"), F.col("class_tag").alias("class_name"), F.col("tid").alias("obj_id"),
@@ -201,13 +230,14 @@ def export(spark: SparkSession, reg: Register, profile: str, selected: bool, out
     lines = materialize(encode_dataset(dataset, specs, reg))
     n_files = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
     outputs = [(profile, lines, [X.MODEL_KEK, X.MODEL_SIA405, X.MODEL_BASE] if profile == "kek"
-                else [X.MODEL_SIA405, X.MODEL_BASE])]
+                else [X.MODEL_SIA405, X.MODEL_BASE], specs)]
     if profile == "kek":
         sia_tags = [s.tag for s in X.SIA405_CLASSES]
-        outputs.append(("sia405", lines.where(F.col("class_tag").isin(sia_tags)), [X.MODEL_SIA405, X.MODEL_BASE]))
-    for name, part, models in outputs:
+        outputs.append(("sia405", lines.where(F.col("class_tag").isin(sia_tags)), [X.MODEL_SIA405, X.MODEL_BASE],
+                        X.SIA405_CLASSES))
+    for name, part, models, written in outputs:
         xtf.write_transfer(part, f"{out_dir}/{name}.xtf", models, n_files)
-        write_table(validate_transfer(spark, f"{out_dir}/{name}.xtf"), f"{out_dir}/{name}_validation")
+        write_table(validate_transfer(spark, f"{out_dir}/{name}.xtf", written), f"{out_dir}/{name}_validation")
     return lines
 
 

@@ -100,6 +100,7 @@ def write_water_transfer(reg: Register, target: str, hydraulics: bool = False) -
     path = f"{target}/water.xtf"
     n_files = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8")))
     xtf.write_transfer(lines, path, [X.MODEL_WATER], n_files)
-    write_table(validate_transfer(spark, path), f"{target}/water_validation")
+    written = [X.LEITUNG, X.ABSPERRORGAN] + ([X.HYDRAULISCHER_KNOTEN, X.HYDRAULISCHER_STRANG] if hydraulics else [])
+    write_table(validate_transfer(spark, path, written), f"{target}/water_validation")
     return path
 

@@ -87,3 +87,15 @@ def test_water_transfer_with_hydraulics(spark):
     assert per_class["Leitung"] == pieces == per_class["Hydraulischer_Strang"]
     assert per_class["Hydraulischer_Knoten"] == catalogue.where("exchange_class = 'hydraulischer_knoten'").count()
     assert spark.read.parquet(f"{out}/water_validation").count() == 0
+
+
+def test_transfer_check_reads_alike_with_and_without_class_specs(spark):
+    from rivulet.specs import exchange as X
+
+    out = tempfile.mkdtemp(prefix="check-")
+    sewer_export.export_kek(spark, data_dir("odd"), out_dir=out)
+    generic = sewer_export.validate_transfer(spark, f"{out}/kek.xtf")
+    by_class = sewer_export.validate_transfer(spark, f"{out}/kek.xtf", X.KEK_CLASSES)
+    rows = sorted(tuple(r) for r in generic.collect())
+    assert rows == sorted(tuple(r) for r in by_class.collect())
+    assert all(r[4] == "unique_tid" for r in rows)
