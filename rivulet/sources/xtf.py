@@ -187,7 +187,10 @@ def _cut_file(path: str) -> Iterator[tuple]:
                     for node in elem.iter():
                         node.tag = _local(node.tag)
                     elem.tail = None
-                    yield (path, bid, topic, elem.tag, elem.get("TID"), ET.tostring(elem, encoding="unicode"))
+                    # Carriage returns are kept as character references, so re-parsing the
+                    # fragment does not fold CR LF into LF.
+                    fragment = ET.tostring(elem, encoding="unicode").replace("\r", "&#xD;")
+                    yield (path, bid, topic, elem.tag, elem.get("TID"), fragment)
                     basket.clear()
                 elif depth == 3:
                     elem.clear()

@@ -99,3 +99,18 @@ def test_transfer_check_reads_alike_with_and_without_class_specs(spark):
     rows = sorted(tuple(r) for r in generic.collect())
     assert rows == sorted(tuple(r) for r in by_class.collect())
     assert all(r[4] == "unique_tid" for r in rows)
+
+
+def test_both_transfer_readers_decode_alike(spark):
+    from rivulet.sources.register import Register
+
+    out = tempfile.mkdtemp(prefix="readers-")
+    sewer_export.export_kek(spark, data_dir("odd"), out_dir=out)
+    value_list = Register(spark, data_dir("odd"))["value_list"]
+    profile = sewer_import.PROFILES["kek"]
+    by_objects = sewer_import.decode_transfer(xtf.read_objects(spark, f"{out}/kek.xtf"), profile, value_list)
+    by_class = sewer_import.read_transfer(spark, f"{out}/kek.xtf", profile, value_list)
+    for cls, df in by_objects.items():
+        cols = [c for c in df.columns if c not in ("file", "t_basket")]
+        assert df.select(*cols).exceptAll(by_class[cls].select(*cols)).count() == 0, cls
+        assert by_class[cls].select(*cols).exceptAll(df.select(*cols)).count() == 0, cls
