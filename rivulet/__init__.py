@@ -4,6 +4,7 @@ Sewer (structures, nodes, reaches, inspections, damages) and drinking-water
 (pipes, valves) registers are converted, subset, checked and merged as
 DataFrame plans:
 
+* ``rivulet.specs``     - register schemas, exchange models and class mappings
 * ``rivulet.sources``   - register tables, versioned publishing, XTF transfers, map labels
 * ``rivulet.functions`` - column expressions (text, numbers, dates, geometry structs)
 * ``rivulet.operators`` - DataFrame operators (keys, codes, hierarchy, subsetting,
