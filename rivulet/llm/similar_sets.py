@@ -11,6 +11,9 @@ all pairs of a list:
   comparison for each of them;
 * for the rest of a list, the sizes of the overlaps with the common leader bound the overlap
   of two sets, and only pairs that can still be similar are compared.
+
+Before texts are moved for a comparison, the parities of both sets' shingles over a few bits
+bound their overlap from above, which rules out sets that share a shingle by chance.
 """
 
 from __future__ import annotations
@@ -68,7 +71,8 @@ def least_overlap(a, b, percent: int):
 
 
 def shingle_sets(texts: DataFrame, k: int, percent: int, frequencies: np.ndarray) -> DataFrame:
-    """Per text: number of distinct shingles, a hash of the set as its key, and its rarest shingles."""
+    """Per text: number of distinct shingles, a hash of the set as its key, the set's parity bits,
+    and its rarest shingles."""
     rank = np.ceil(np.log2(frequencies + 1) * 4).astype(np.uint64) << np.uint64(56)
     shared = texts.sparkSession.sparkContext.broadcast(rank)
 
@@ -77,19 +81,35 @@ def shingle_sets(texts: DataFrame, k: int, percent: int, frequencies: np.ndarray
             for block in tb.blocks(batch.column("text")):
                 tokens, before = text_shingles(block, k)
                 tokens = shared.value[(tokens >> np.uint64(46)).astype(np.int64)] | (tokens >> np.uint64(8))
-                size, whole, rarest = [], [], []
+                size, whole, parity, rarest = [], [], [], []
                 for a, b in zip(before[:-1].tolist(), before[1:].tolist()):
                     own = np.unique(tokens[a:b])
                     n = len(own)
                     size.append(n)
                     whole.append(int(tb.mix(own).sum(dtype=np.uint64).view(np.int64)) if n else 0)
+                    parity.append(parities(own))
                     rarest.append(own[:n - -(-percent * n // 100) + 1].view(np.int64) if n else own.view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [*(batch.column(c).slice(block.first, len(block)) for c in ("doc", "version")),
-                     pa.array(size, pa.int64()), pa.array(whole, pa.int64()), pa.array(rarest, pa.list_(pa.int64()))],
-                    names=["doc", "version", "size", "set", "rarest"])
+                     pa.array(size, pa.int64()), pa.array(whole, pa.int64()),
+                     pa.array(parity, pa.binary()), pa.array(rarest, pa.list_(pa.int64()))],
+                    names=["doc", "version", "size", "set", "parity", "rarest"])
+
+    return texts.mapInArrow(build, "doc long, version long, size long, set long, parity binary, rarest array<long>")
+
+
+def parities(tokens: np.ndarray) -> bytes:
+    """For each of a power of two of bits (about one for each token): whether an odd number of the
+    tokens falls on it."""
+    bits = max(8, 1 << len(tokens).bit_length() - 1) if len(tokens) else 8
+    return np.packbits(np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1,
+                       bitorder="little").tobytes()
+
 
-    return texts.mapInArrow(build, "doc long, version long, size long, set long, rarest array<long>")
+def differing_bits(x: bytes, y: bytes) -> int:
+    """A lower bound of how many tokens are in one set only."""
+    x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0) ^ x).sum())
 
 
 def whole_lists(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[list[np.ndarray]]:
@@ -111,7 +131,9 @@ def lead_blocks(percent: int):
     """Give each entry of a list with several sets the leader of its block."""
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for token, size, place, member in whole_lists(batches, ["token", "size", "place", "set"]):
+        for lists in whole_lists(batches, ["token", "size", "place", "set"]):
+            once = np.concatenate(([True], (lists[0][1:] != lists[0][:-1]) | (lists[3][1:] != lists[3][:-1])))
+            token, size, place, member = (x[once] for x in lists)
             new = np.concatenate(([True], token[1:] != token[:-1]))
             start = np.flatnonzero(new)
             length = np.diff(np.append(start, len(token)))
@@ -134,13 +156,13 @@ def open_pairs(percent: int):
     """Pairs of a list that no link joins yet and whose overlap can still be large enough."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["token", "size", "place", "set", "leader", "overlap", "component"]
+        names = ["token", "size", "place", "set", "leader", "at_least", "at_most", "component"]
         for lists in whole_lists(batches, names):
             token = lists[0]
             start = np.flatnonzero(np.concatenate(([True], token[1:] != token[:-1])))
             left, right = [], []
             for s, e in zip(start.tolist(), np.append(start[1:], len(token)).tolist()):
-                size, place, member, leader, overlap, component = (x[s:e] for x in lists[1:])
+                size, place, member, leader, at_least, at_most, component = (x[s:e] for x in lists[1:])
                 if e - s < 2 or (component == component[0]).all():
                     continue
                 for i in range(e - s - 1):
@@ -150,7 +172,8 @@ def open_pairs(percent: int):
                     j = slice(i + 1, last)
                     least = least_overlap(size[i], size[j], percent)
                     most = np.minimum(place[i], place[j]) + np.minimum(size[i] - place[i], size[j] - place[j])
-                    related = np.minimum(overlap[i], overlap[j]) + np.minimum(size[i] - overlap[i], size[j] - overlap[j])
+                    related = (np.minimum(at_most[i], at_most[j])
+                               + np.minimum(size[i] - at_least[i], size[j] - at_least[j]))
                     most = np.where(leader[j] == leader[i], np.minimum(most, related), most)
                     hit = np.flatnonzero((component[j] != component[i]) & (most >= least)
                                          & (member[j] != leader[i]) & (leader[j] != member[i])) + i + 1
@@ -165,42 +188,53 @@ def open_pairs(percent: int):
     return search
 
 
-def overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The exact overlap of each pair ``a``, ``b`` of sets."""
+def bounded_overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` with the most that they can have in common, and whether that is enough."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, size = [], []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                at = np.minimum(np.searchsorted(y, x), len(y) - 1)
-                found.append(int((y[at] == x).sum()))
-                size.append(len(x) + len(y))
+            sizes = np.asarray(batch.column("m")) + np.asarray(batch.column("n"))
+            apart = np.array([differing_bits(x, y) for x, y in zip(*(batch.column(c).to_pylist() for c in "xy"))], np.int64)
+            most = (sizes - apart) // 2
+            least = least_overlap(np.asarray(batch.column("m")), np.asarray(batch.column("n")), percent)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(found, pa.int64()), pa.array(size, pa.int64())],
-                names=["a", "b", "overlap", "sizes"])
+                [batch.column("a"), batch.column("b"), pa.array(most), pa.array(most >= least)],
+                names=["a", "b", "at_most", "possible"])
 
-    left = sets.select(F.col("set").alias("a"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("set").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(
-        count, "a long, b long, overlap long, sizes long")
+    left = sets.select(F.col("set").alias("a"), F.col("size").alias("m"), F.col("parity").alias("x"))
+    right = sets.select(F.col("set").alias("b"), F.col("size").alias("n"), F.col("parity").alias("y"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "m", "n", "x", "y").mapInArrow(
+        bound, "a long, b long, at_most long, possible boolean")
 
 
-def whole_sets(texts: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
-    """The shingles of every set that takes part in a comparison, taken from one text each
-    (``wanted``: ``doc``, ``version``, ``set``)."""
+def set_texts(texts: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One text for each set of the pairs."""
+    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+    return texts.join(sets.join(wanted, "set").select("set", "doc", "version"), ["doc", "version"]).select("set", "text")
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def overlaps(pairs: DataFrame, texts: DataFrame, k: int) -> DataFrame:
+    """The exact overlap of each pair ``a``, ``b`` of sets, and the sum of their sizes."""
+
+    def shingles(column: pa.Array) -> Iterator[np.ndarray]:
+        for block in tb.blocks(column):
+            tokens, before = text_shingles(block, k)
+            yield from (np.unique(tokens[a:b]) for a, b in zip(before[:-1].tolist(), before[1:].tolist()))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in tb.blocks(batch.column("text")):
-                tokens, before = text_shingles(block, k)
-                sets = [np.unique(tokens[a:b]).tobytes() for a, b in zip(before[:-1], before[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("set").slice(block.first, len(block)), pa.array(sets, pa.binary())],
-                    names=["set", "shingles"])
+            found = []
+            for x, y in zip(shingles(batch.column("x")), shingles(batch.column("y"))):
+                at = np.minimum(np.searchsorted(y, x), len(y) - 1)
+                found.append((int((y[at] == x).sum()), len(x) + len(y)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), *(pa.array(c, pa.int64()) for c in zip(*found))]
+                if found else [pa.array([], pa.int64())] * 4, names=["a", "b", "overlap", "sizes"])
 
-    return (texts.join(wanted.hint("shuffle_hash"), ["doc", "version"]).select("set", "text")
-            .mapInArrow(build, "set long, shingles binary").dropDuplicates(["set"]))
+    left = texts.select(F.col("set").alias("a"), F.col("text").alias("x"))
+    right = texts.select(F.col("set").alias("b"), F.col("text").alias("y"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(
+        count, "a long, b long, overlap long, sizes long").distinct()
 
 
 def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 5,
@@ -218,39 +252,39 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     work = Workspace(documents.sparkSession, "similar-sets")
     texts = ps.keyed(documents, id_col, text_col)
     rows = work.stored(shingle_sets(texts, k, percent, shingle_frequencies(texts, k)), "rows")
-    sets = rows.where("size > 0").groupBy("set").agg(
-        F.min(F.struct("doc", "version")).alias("at"), F.first("size").alias("size"), F.first("rarest").alias("rarest"))
-    index = sets.select("set", "size", F.posexplode("rarest").alias("place", "token"))
+    index = rows.where("size > 0").select("set", "size", F.posexplode("rarest").alias("place", "token"))
     entries = work.stored(index.withColumn("place", F.col("place").cast("long")).repartition("token")
                           .sortWithinPartitions("token", "size", "set").mapInArrow(
         lead_blocks(percent), "token long, size long, place long, set long, leader long"), "entries")
+    sets = work.stored(rows.where("size > 0").groupBy("set").agg(
+        F.min(F.struct("doc", "version")).alias("at"), F.first("size").alias("size"), F.first("parity").alias("parity")
+    ).select("set", "at.*", "size", "parity"), "sets")
 
-    compared = entries.select("set").distinct()
-    places = rows.select("doc", "version", "set").join(compared, "set", "left_semi").groupBy("set").agg(
-        F.min(F.struct("doc", "version")).alias("at")).select("set", "at.*")
-    shingles = work.stored(whole_sets(texts, places, k), "shingles")
     similar = F.expr(f"100 * overlap >= {percent} * (sizes - overlap)")
     led = entries.where("set <> leader").select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct()
-    led = work.stored(overlaps(led, shingles), "led")
-    links = led.where(similar).select("a", "b")
-    joined = connected_components(links)
-
-    related = (entries.join(joined.withColumnRenamed("node", "set"), "set", "left")
-               .join(led.select(F.col("a").alias("set"), F.col("b").alias("leader"), "overlap"), ["set", "leader"], "left")
-               .select("token", "size", "place", "set", "leader", F.coalesce("overlap", "size").alias("overlap"),
-                       F.coalesce("component", "set").alias("component")))
+    led = work.stored(bounded_overlaps(led, sets, percent), "led")
+    possible = led.where("possible").select("a", "b")
+    compared = work.stored(overlaps(possible, work.stored(set_texts(texts, sets, possible), "led-texts"), k), "compared")
+    joined = connected_components(compared.where(similar).select("a", "b"))
+
+    known = led.join(compared, ["a", "b"], "left").select(
+        F.col("a").alias("set"), F.col("b").alias("leader"), F.coalesce("overlap", F.lit(0)).alias("at_least"),
+        F.coalesce("overlap", "at_most").alias("at_most"))
+    related = (entries.join(joined.withColumnRenamed("node", "set"), "set", "left").join(known, ["set", "leader"], "left")
+               .select("token", "size", "place", "set", "leader", F.coalesce("at_least", "size").alias("at_least"),
+                       F.coalesce("at_most", "size").alias("at_most"), F.coalesce("component", "set").alias("component")))
     pairs = (related.repartition("token").sortWithinPartitions("token", "size", "set")
              .mapInArrow(open_pairs(percent), "a long, b long").distinct())
-    more = work.stored(overlaps(pairs, shingles).where(similar).select("a", "b"), "more")
-    if not more.isEmpty():
-        joined = connected_components(more.join(joined.withColumnRenamed("node", "a"), "a", "left").select(
-            F.coalesce("component", "a").alias("a"), "b").unionByName(
+    rest = work.stored(bounded_overlaps(pairs, sets, percent).where("possible").select("a", "b"), "rest")
+    if not rest.isEmpty():
+        more = overlaps(rest, work.stored(set_texts(texts, sets, rest), "rest-texts"), k).where(similar)
+        joined = connected_components(more.select("a", "b").unionByName(
             joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
-    grouped = rows.drop("rarest").join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn(
+    grouped = rows.select("doc", "size", "set").join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "component", F.coalesce("component", "set"))
     first = work.stored(grouped.where("size > 0").groupBy("component").agg(
         F.count(F.lit(1)).alias("n"), F.min("doc").alias("first")).where("n > 1").drop("n"), "first")
-    work.drop("entries", "shingles", "led", "more")
+    work.drop("entries", "sets", "led", "led-texts", "compared", "rest")
     return grouped.join(first, "component", "left").select(
         ps.original_id(F.col("doc")).alias("doc_id"), F.col("size").alias("n_shingles"),
         ps.original_id(F.when(F.col("size") > 0, F.coalesce("first", "doc")).otherwise(F.col("doc"))).alias("component_id"))
