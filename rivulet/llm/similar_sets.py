@@ -10,10 +10,11 @@ all pairs of a list:
 * two sets that links already join need no comparison, so a large group of copies costs one
   comparison for each of them;
 * for the rest of a list, the sizes of the overlaps with the common leader bound the overlap
-  of two sets, and only pairs that can still be similar are compared.
+  of two sets, and only pairs that can still be similar are compared: first each set with its
+  likeliest partner in another group, again as long as that joins groups, then all that is left.
 
 Before texts are moved for a comparison, the parities of both sets' shingles over a few bits
-bound their overlap from above, which rules out sets that share a shingle by chance.
+bound their overlap from above, which rules out most sets that are not similar.
 """
 
 from __future__ import annotations
@@ -99,9 +100,9 @@ def shingle_sets(texts: DataFrame, k: int, percent: int, frequencies: np.ndarray
 
 
 def parities(tokens: np.ndarray) -> bytes:
-    """For each of a power of two of bits (about one for each token): whether an odd number of the
-    tokens falls on it."""
-    bits = max(8, 1 << len(tokens).bit_length() - 1) if len(tokens) else 8
+    """For each of a power of two of bits (two to four for each token): whether an odd number of
+    the tokens falls on it."""
+    bits = max(64, 2 << len(tokens).bit_length())
     return np.packbits(np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1,
                        bitorder="little").tobytes()
 
@@ -152,38 +153,42 @@ def lead_blocks(percent: int):
     return lead
 
 
-def open_pairs(percent: int):
-    """Pairs of a list that no link joins yet and whose overlap can still be large enough."""
+def open_pairs(percent: int, every: bool):
+    """Pairs of a list that no link joins yet and that can still be similar: all of them, or only
+    the likeliest partner of each set."""
+
+    def pairs_of(size, place, member, leader, at_least, at_most, component, parity) -> Iterator[tuple[int, int]]:
+        folded: dict[int, np.ndarray] = {}
+        for i in range(len(size) - 1):
+            last = int(np.searchsorted(size * percent, 100 * size[i], "right"))
+            j = np.flatnonzero(component[i + 1:last] != component[i]) + i + 1
+            least = least_overlap(size[i], size[j], percent)
+            most = np.minimum(place[i], place[j]) + np.minimum(size[i] - place[i], size[j] - place[j])
+            related = (np.minimum(at_most[i], at_most[j])
+                       + np.minimum(size[i] - at_least[i], size[j] - at_least[j]))
+            most = np.where(leader[j] == leader[i], np.minimum(most, related), most)
+            j, least = j[most >= least], least[most >= least]
+            if not len(j):
+                continue
+            # Longer sets have more bits; theirs fold onto those of the shorter one.
+            bits = len(parity[i])
+            if bits not in folded:
+                folded[bits] = np.stack([np.bitwise_xor.reduce(np.frombuffer(p, np.uint64).reshape(-1, bits // 8), axis=0)
+                                         if len(p) >= bits else np.zeros(bits // 8, np.uint64) for p in parity])
+            apart = np.bitwise_count(folded[bits][j] ^ folded[bits][i]).sum(1, dtype=np.int64)
+            hit = (size[i] + size[j] - apart) // 2 >= least
+            if hit.any():
+                j, apart = j[hit], apart[hit]
+                yield from ((member[i], x) for x in (member[j] if every else member[j[[apart.argmin()]]]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["token", "size", "place", "set", "leader", "at_least", "at_most", "component"]
+        names = ["token", "size", "place", "set", "leader", "at_least", "at_most", "component", "parity"]
         for lists in whole_lists(batches, names):
-            token = lists[0]
-            start = np.flatnonzero(np.concatenate(([True], token[1:] != token[:-1])))
-            left, right = [], []
-            for s, e in zip(start.tolist(), np.append(start[1:], len(token)).tolist()):
-                size, place, member, leader, at_least, at_most, component = (x[s:e] for x in lists[1:])
-                if e - s < 2 or (component == component[0]).all():
-                    continue
-                for i in range(e - s - 1):
-                    last = int(np.searchsorted(size * percent, 100 * size[i], "right"))
-                    if last <= i + 1:
-                        continue
-                    j = slice(i + 1, last)
-                    least = least_overlap(size[i], size[j], percent)
-                    most = np.minimum(place[i], place[j]) + np.minimum(size[i] - place[i], size[j] - place[j])
-                    related = (np.minimum(at_most[i], at_most[j])
-                               + np.minimum(size[i] - at_least[i], size[j] - at_least[j]))
-                    most = np.where(leader[j] == leader[i], np.minimum(most, related), most)
-                    hit = np.flatnonzero((component[j] != component[i]) & (most >= least)
-                                         & (member[j] != leader[i]) & (leader[j] != member[i])) + i + 1
-                    if len(hit):
-                        left.append(np.full(len(hit), member[i]))
-                        right.append(member[hit])
-            if left:
-                a, b = np.concatenate(left), np.concatenate(right)
-                pairs = np.unique(np.stack((np.minimum(a, b), np.maximum(a, b)), 1), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+            start = np.flatnonzero(np.concatenate(([True], lists[0][1:] != lists[0][:-1])))
+            found = {(min(p), max(p)) for s, e in zip(start, np.append(start[1:], len(lists[0])))
+                     for p in pairs_of(*(x[s:e] for x in lists[1:]))}
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
 
     return search
 
@@ -267,24 +272,40 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     compared = work.stored(overlaps(possible, work.stored(set_texts(texts, sets, possible), "led-texts"), k), "compared")
     joined = connected_components(compared.where(similar).select("a", "b"))
 
+    step = 0
     known = led.join(compared, ["a", "b"], "left").select(
         F.col("a").alias("set"), F.col("b").alias("leader"), F.coalesce("overlap", F.lit(0)).alias("at_least"),
         F.coalesce("overlap", "at_most").alias("at_most"))
-    related = (entries.join(joined.withColumnRenamed("node", "set"), "set", "left").join(known, ["set", "leader"], "left")
-               .select("token", "size", "place", "set", "leader", F.coalesce("at_least", "size").alias("at_least"),
-                       F.coalesce("at_most", "size").alias("at_most"), F.coalesce("component", "set").alias("component")))
-    pairs = (related.repartition("token").sortWithinPartitions("token", "size", "set")
-             .mapInArrow(open_pairs(percent), "a long, b long").distinct())
-    rest = work.stored(bounded_overlaps(pairs, sets, percent).where("possible").select("a", "b"), "rest")
-    if not rest.isEmpty():
-        more = overlaps(rest, work.stored(set_texts(texts, sets, rest), "rest-texts"), k).where(similar)
-        joined = connected_components(more.select("a", "b").unionByName(
-            joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    every = False
+    while True:
+        placed = entries.join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn(
+            "component", F.coalesce("component", "set"))
+        unjoined = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where(
+            "x <> y").select("token")
+        related = (placed.join(unjoined, "token", "left_semi").join(known, ["set", "leader"], "left")
+                   .join(sets.select("set", "parity"), "set")
+                   .select("token", "size", "place", "set", "leader", F.coalesce("at_least", "size").alias("at_least"),
+                           F.coalesce("at_most", "size").alias("at_most"), "component", "parity"))
+        pairs = (related.repartition("token").sortWithinPartitions("token", "size", "set")
+                 .mapInArrow(open_pairs(percent, every), "a long, b long").distinct())
+        step += 1
+        pairs = work.stored(pairs.join(compared, ["a", "b"], "left_anti"), f"pairs-{step}")
+        if not pairs.isEmpty():
+            more = work.stored(overlaps(pairs, work.stored(set_texts(texts, sets, pairs), f"texts-{step}"), k), f"more-{step}")
+            compared = compared.unionByName(more)
+            links = more.where(similar).select("a", "b")
+            joins = not links.isEmpty()
+            if joins:
+                joined = connected_components(links.unionByName(
+                    joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+        if every:
+            break
+        every = pairs.isEmpty() or not joins
     grouped = rows.select("doc", "size", "set").join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "component", F.coalesce("component", "set"))
     first = work.stored(grouped.where("size > 0").groupBy("component").agg(
         F.count(F.lit(1)).alias("n"), F.min("doc").alias("first")).where("n > 1").drop("n"), "first")
-    work.drop("entries", "sets", "led", "led-texts", "compared", "rest")
+    work.drop("entries", "sets", "led", "led-texts", "compared")
     return grouped.join(first, "component", "left").select(
         ps.original_id(F.col("doc")).alias("doc_id"), F.col("size").alias("n_shingles"),
         ps.original_id(F.when(F.col("size") > 0, F.coalesce("first", "doc")).otherwise(F.col("doc"))).alias("component_id"))
