@@ -154,8 +154,9 @@ def lead_blocks(percent: int):
 
 
 def open_pairs(percent: int, every: bool):
-    """Pairs of a list that no link joins yet and that can still be similar: all of them, or only
-    the likeliest partner of each set."""
+    """Pairs ``a``, ``b`` of a list that no link joins yet and that can still be similar: all of
+    them, or only the likeliest partner of each set. Lists with such pairs are named as ``token``
+    in rows of their own."""
 
     def pairs_of(size, place, member, leader, at_least, at_most, component, parity) -> Iterator[tuple[int, int]]:
         folded: dict[int, np.ndarray] = {}
@@ -185,10 +186,13 @@ def open_pairs(percent: int, every: bool):
         names = ["token", "size", "place", "set", "leader", "at_least", "at_most", "component", "parity"]
         for lists in whole_lists(batches, names):
             start = np.flatnonzero(np.concatenate(([True], lists[0][1:] != lists[0][:-1])))
-            found = {(min(p), max(p)) for s, e in zip(start, np.append(start[1:], len(lists[0])))
-                     for p in pairs_of(*(x[s:e] for x in lists[1:]))}
+            found: set[tuple[int | None, int | None, int | None]] = set()
+            for s, e in zip(start, np.append(start[1:], len(lists[0]))):
+                own = {(None, min(p), max(p)) for p in pairs_of(*(x[s:e] for x in lists[1:]))}
+                if own:
+                    found |= own | {(lists[0][s], None, None)}
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["token", "a", "b"])
 
     return search
 
@@ -270,6 +274,7 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     led = work.stored(bounded_overlaps(led, sets, percent), "led")
     possible = led.where("possible").select("a", "b")
     compared = work.stored(overlaps(possible, work.stored(set_texts(texts, sets, possible), "led-texts"), k), "compared")
+    work.drop("led-texts")
     joined = connected_components(compared.where(similar).select("a", "b"))
 
     step = 0
@@ -286,26 +291,31 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                    .join(sets.select("set", "parity"), "set")
                    .select("token", "size", "place", "set", "leader", F.coalesce("at_least", "size").alias("at_least"),
                            F.coalesce("at_most", "size").alias("at_most"), "component", "parity"))
-        pairs = (related.repartition("token").sortWithinPartitions("token", "size", "set")
-                 .mapInArrow(open_pairs(percent, every), "a long, b long").distinct())
         step += 1
+        still_open = work.stored(related.repartition("token").sortWithinPartitions("token", "size", "set").mapInArrow(
+            open_pairs(percent, every), "token long, a long, b long"), f"open-{step}")
+        pairs = still_open.where("a IS NOT NULL").select("a", "b").distinct()
         pairs = work.stored(pairs.join(compared, ["a", "b"], "left_anti"), f"pairs-{step}")
         if not pairs.isEmpty():
             more = work.stored(overlaps(pairs, work.stored(set_texts(texts, sets, pairs), f"texts-{step}"), k), f"more-{step}")
+            work.drop(f"texts-{step}")
             compared = compared.unionByName(more)
             links = more.where(similar).select("a", "b")
             joins = not links.isEmpty()
             if joins:
                 joined = connected_components(links.unionByName(
                     joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
-        if every:
+        if every or still_open.isEmpty():
             break
         every = pairs.isEmpty() or not joins
+        # Links only join groups, so a list without an open pair never has one again.
+        entries = work.stored(entries.join(still_open.where("token IS NOT NULL").select("token"), "token", "left_semi"),
+                              f"entries-{step}")
     grouped = rows.select("doc", "size", "set").join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "component", F.coalesce("component", "set"))
     first = work.stored(grouped.where("size > 0").groupBy("component").agg(
         F.count(F.lit(1)).alias("n"), F.min("doc").alias("first")).where("n > 1").drop("n"), "first")
-    work.drop("entries", "sets", "led", "led-texts", "compared")
+    work.drop("entries", "sets", "led", "compared")
     return grouped.join(first, "component", "left").select(
         ps.original_id(F.col("doc")).alias("doc_id"), F.col("size").alias("n_shingles"),
         ps.original_id(F.when(F.col("size") > 0, F.coalesce("first", "doc")).otherwise(F.col("doc"))).alias("component_id"))
