@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.session import materialize
+
 _LOCAL_BITS = 33  # monotonically_increasing_id(): partition index above bit 33, row index below
 
 
@@ -38,6 +40,8 @@ def row_positions(df: DataFrame, order: Sequence[Column], group: Sequence[str] =
               .withColumn("_rk_part", F.shiftright(F.col("_rk_id"), _LOCAL_BITS))
               .withColumn("_rk_local", F.col("_rk_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
               .drop("_rk_id"))
+    # Range boundaries are sampled anew each time the rows are read, so they are stored once.
+    tagged = materialize(tagged)
     counts = tagged.groupBy("_rk_part", *group).agg(
         F.count(F.lit(1)).alias("_rk_n"), F.min("_rk_local").alias("_rk_first"))
     before = Window.partitionBy(*group).orderBy("_rk_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -29,9 +29,9 @@ features ARRAY<STRUCT<
 REACH_LAYER = "reach"
 STRUCTURE_LAYER = "wastewater_structure"
 LABEL_CLASSES = {REACH_LAYER: "haltung_text", STRUCTURE_LAYER: "abwasserbauwerk_text"}
-# Plan scales (exchange enumeration values) in the order they are merged.
-PLAN_SCALES = ["Uebersichtsplan.UeP10", "Uebersichtsplan.UeP2", "Werkplan", "Uebersichtsplan.UeP5",
-               "Werkinformation"]
+# Plan scales (exchange enumeration values).
+PLAN_SCALES = ["Leitungskataster", "Werkplan", "Uebersichtsplan.UeP10", "Uebersichtsplan.UeP5",
+               "Uebersichtsplan.UeP2"]
 MAX_LABEL_SETS = 5
 
 

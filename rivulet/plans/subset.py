@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import selection as S
+from rivulet.operators.components import connected_components
 from rivulet.sources.register import Register
 
 
@@ -140,3 +141,33 @@ SELECTION_REACHES_SQL = f"""
 WITH el AS ({EXPAND_SELECTION_SQL})
 SELECT DISTINCT obj_id FROM el WHERE obj_id IN (SELECT obj_id FROM reach)
 """
+
+
+def network_components(spark: SparkSession, register_dir: str) -> DataFrame:
+    """The connected part of the network that each node and reach belongs to: ``(obj_id, kind,
+    component, elements)``, named by its smallest key, with its number of elements."""
+    reg = Register(spark, register_dir)
+    found = reg["ww_node"].select("obj_id", F.lit("node").alias("kind")).unionByName(
+        reg["reach"].select("obj_id", F.lit("reach").alias("kind")))
+    ends = reg["reach"].select(F.col("obj_id").alias("a"), F.explode(
+        F.array("fk_reach_point_from", "fk_reach_point_to")).alias("point"))
+    points = reg["reach_point"].select(F.col("obj_id").alias("point"), F.col("fk_wastewater_networkelement").alias("b"))
+    edges = ends.join(points, "point").select("a", "b").join(
+        found.select(F.col("obj_id").alias("b")), "b", "left_semi")
+    joined = connected_components(edges).withColumnRenamed("node", "obj_id")
+    placed = found.join(joined, "obj_id", "left").select(
+        "obj_id", "kind", F.coalesce("component", "obj_id").alias("component"))
+    return placed.join(placed.groupBy("component").agg(F.count(F.lit(1)).alias("elements")), "component").select(
+        "obj_id", "kind", "component", "elements")
+
+
+NETWORK_COMPONENTS_SQL = """
+WITH RECURSIVE el AS (SELECT obj_id, 'node' AS kind FROM ww_node UNION ALL SELECT obj_id, 'reach' FROM reach),
+e AS (SELECT r.obj_id AS a, p.fk_wastewater_networkelement AS b FROM reach r
+      JOIN reach_point p ON p.obj_id IN (r.fk_reach_point_from, r.fk_reach_point_to)
+      WHERE p.fk_wastewater_networkelement IN (SELECT obj_id FROM el)),
+both_ways AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+reached AS (SELECT obj_id AS a, obj_id AS b FROM el UNION SELECT r.a, w.b FROM reached r JOIN both_ways w ON r.b = w.a),
+c AS (SELECT a AS obj_id, min(b) AS component FROM reached GROUP BY a)
+SELECT el.obj_id, el.kind, c.component, count(*) OVER (PARTITION BY c.component) AS elements FROM el JOIN c USING (obj_id)
+"""

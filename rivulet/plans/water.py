@@ -263,12 +263,19 @@ def convert_curves(spark: SparkSession, register_dir: str, steps: int = 8) -> Da
         G.length_2d(F.col("_c")).alias("length_after"))
 
 
-# Exchange class of a subscriber by its kind: fountains are installations, all others
-# (no kind included) house connections.
-SUBSCRIBER_ROUTES = {"fountain": "anlage"}
+# Exchange class of a subscriber by its type: fountains are installations, all others
+# (no type included) house connections.
+SUBSCRIBER_ROUTES = {"Fountain": "anlage"}
 SUBSCRIBER_DEFAULT = "hausanschluss"
 
 
-def route_subscribers(subscribers: DataFrame) -> DataFrame:
-    """Each subscriber ``(id, kind, ...)`` tagged with exactly one exchange class."""
-    return W.route_rows(subscribers, "kind", SUBSCRIBER_ROUTES, SUBSCRIBER_DEFAULT)
+def route_subscribers(spark: SparkSession, register_dir: str) -> DataFrame:
+    """``(id, exchange_class)``: every water subscriber with exactly one exchange class."""
+    subscribers = Register(spark, register_dir)["water_object"].where("table_name = 'subscriber'")
+    return W.route_rows(subscribers, "subscriber_type", SUBSCRIBER_ROUTES, SUBSCRIBER_DEFAULT).select("id", "exchange_class")
+
+
+ROUTE_SUBSCRIBERS_SQL = """
+SELECT id, CASE WHEN subscriber_type = 'Fountain' THEN 'anlage' ELSE 'hausanschluss' END AS exchange_class
+FROM water_object WHERE table_name = 'subscriber'
+"""

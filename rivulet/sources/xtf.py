@@ -279,8 +279,6 @@ MODEL_PRIORITY = [
     ("SIA405_WASSER_LV95", "SIA405_WASSER_LV95"),
     ("SIA405_WASSER_2015_LV95", "SIA405_WASSER_LV95"),
 ]
-# Only the first models of a header are considered.
-MAX_HEADER_MODELS = 15
 
 
 def _header_models(path: str) -> list[str]:
@@ -289,7 +287,7 @@ def _header_models(path: str) -> list[str]:
         try:
             for event, elem in ET.iterparse(stream, events=("end",)):
                 tag = _local(elem.tag)
-                if tag == "MODEL" and len(names) < MAX_HEADER_MODELS and elem.get("NAME") is not None:
+                if tag == "MODEL" and elem.get("NAME") is not None:
                     names.append(elem.get("NAME"))
                 elif tag == "HEADERSECTION":
                     break

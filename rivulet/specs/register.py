@@ -77,6 +77,14 @@ TABLES: dict[str, list[tuple[str, str]]] = {
         ("fk_valve_actuation", "INT"), ("closed", "BOOLEAN"), ("year", "INT"),
         ("identification", "STRING"), ("geometry", GEOMETRY),
     ],
+    # Objects of the further sewer and water classes, told apart by ``table_name``; the columns jobs read.
+    "sewer_object": [
+        ("obj_id", "STRING"), ("table_name", "STRING"), ("part_kind", "STRING"),
+        ("fk_wastewater_structure", "STRING"), ("object", "STRING"), ("fk_wastewater_networkelement", "STRING"),
+        ("fk_connection_object", "STRING"), ("fk_hazard_source", "STRING"),
+    ],
+    "water_object": [("id", "BIGINT"), ("table_name", "STRING"), ("subscriber_type", "STRING")],
+    "transfer_file": [("file_name", "STRING"), ("content", "STRING")],
 }
 
 SEWER_TABLES = [

@@ -260,3 +260,11 @@ def test_merge_into_small_and_large_deliveries_agree(spark):
         C.MAX_BROADCAST_ROWS = before
     assert sorted(tuple(r) for r in merged_big.collect()) == sorted(tuple(r) for r in expected.collect())
     assert sorted(tuple(r) for r in status_big.collect()) == sorted(tuple(r) for r in status.collect())
+
+
+def test_positions_are_gapless_with_other_columns(spark):
+    from rivulet.operators.ranking import row_positions
+
+    rows = spark.range(200_000).select(F.xxhash64("id").alias("key"), F.sha2(F.col("id").cast("string"), 256).alias("other"))
+    got = row_positions(rows, [F.col("key")]).agg(F.countDistinct("position"), F.min("position"), F.max("position")).first()
+    assert tuple(got) == (200_000, 1, 200_000)
