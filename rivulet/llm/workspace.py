@@ -24,6 +24,9 @@ class Workspace:
         path = f"{self.folder}/{name}"
         df.write.parquet(path)
         self._made[name] = path
+        # Nothing reads the shuffles behind a written table again. Spark deletes their files once the
+        # driver's garbage collector has found them, which may otherwise be long after the job.
+        self.spark.sparkContext._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:
