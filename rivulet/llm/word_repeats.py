@@ -91,25 +91,29 @@ def repeats_batch(found: list[tuple[int, int]]) -> pa.RecordBatch:
                                       names=["content", "offset"])
 
 
-def repeated_suffixes(suffixes: DataFrame, prefixes: tuple[int, ...], group_limit: int) -> DataFrame:
+def repeated_suffixes(work: Workspace, suffixes: DataFrame, prefixes: tuple[int, ...], group_limit: int) -> DataFrame:
     """``content`` and ``offset`` of the suffixes that also start in an earlier document."""
     short, longer = (f"prefix{p}" for p in prefixes)
 
     def too_many(rows: DataFrame, prefix: str) -> DataFrame:
-        return (rows.groupBy(prefix).agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > group_limit).select(prefix))
+        counts = rows.groupBy(prefix).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > group_limit)
+        return work.stored(counts.select(prefix), f"frequent-{prefix}")
 
+    # Few prefixes are too frequent. As written tables their size is known, so Spark moves them
+    # to the suffixes while they are small, and each suffix is shuffled once, to its group.
     large = too_many(suffixes, short)
-    split = suffixes.join(large, short, "left_semi")
-    very_large = too_many(split, longer)
-    groups = (suffixes.join(large, short, "left_anti").withColumn("group", F.col(short))
-              .unionByName(split.join(very_large, longer, "left_anti").withColumn("group", F.col(longer))))
+    very_large = too_many(suffixes.join(large, short, "left_semi"), longer)
+    split = suffixes.join(large.withColumn("split", F.lit(True)), short, "left")
+    groups = split.join(very_large, longer, "left_anti").withColumn(
+        "group", F.when(F.col("split"), F.col(longer)).otherwise(F.col(short)))
     in_subtrees = (groups.select("group", "suffix", "doc", "content", "offset").repartition("group")
                    .sortWithinPartitions("group", "suffix").drop("group")
                    .mapInArrow(deep_nodes, "content long, offset long"))
+    if very_large.isEmpty():
+        return in_subtrees
     # Where even the longer prefix is too frequent, the prefix is the whole suffix: its group is
     # a single deep node, whose first document a partial aggregate finds.
-    whole = split.join(very_large, longer, "left_semi").select("suffix", "doc", "content", "offset")
+    whole = suffixes.join(very_large, longer, "left_semi").select("suffix", "doc", "content", "offset")
     first = whole.groupBy("suffix").agg(F.min("doc").alias("first_doc"))
     return in_subtrees.unionByName(
         whole.join(first, "suffix").where("doc > first_doc").select("content", "offset"))
@@ -169,17 +173,19 @@ def remove_repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_
         "core", "content", F.lit(1).alias("places"), "at.*"), "first")
     wanted = ps.with_lists(texts, ps.with_repeated_core(first), ["first", "runs", "content"], "inner")
     suffixes = work.stored(suffix_rows(wanted, length, prefixes), "suffixes")
-    repeated = repeated_suffixes(suffixes, prefixes, group_limit).groupBy("content").agg(
+    repeated = repeated_suffixes(work, suffixes, prefixes, group_limit).groupBy("content").agg(
         F.collect_list("offset").alias("offsets"))
-    leading = first.select("content", F.col("doc").alias("first_doc"))
-    placed = found.join(leading, "content")
-    whole = placed.where("doc > first_doc").select(
-        "doc", "version", F.col("first").alias("start"), (F.col("runs") + length - 1).alias("size"))
-    parts = placed.where("doc = first_doc").join(repeated, "content").select(
-        "doc", "version", "first", F.explode("offsets").alias("offset")).select(
-        "doc", "version", (F.col("first") + F.col("offset")).alias("start"), F.lit(length).cast("long").alias("size"))
-    spans = work.stored(whole.unionByName(parts), "spans")
-    work.drop("stretches", "first", "suffixes")
+    leading = work.stored(first.select("content", F.col("doc").alias("first_doc")).join(repeated, "content", "left"),
+                          "leading")
+    work.drop("suffixes")
+    # A later document loses the whole stretch, the first one only what still earlier ones hold.
+    size = F.lit(length).cast("long")
+    spans = F.when(F.col("doc") > F.col("first_doc"), F.array(F.struct(
+        F.col("first").alias("start"), (F.col("runs") + size - 1).alias("size")))).otherwise(
+        F.transform("offsets", lambda o: F.struct((F.col("first") + o).alias("start"), size.alias("size"))))
+    spans = work.stored(found.select("doc", "version", "first", "runs", "content").join(leading, "content").select(
+        "doc", "version", F.inline(spans)), "spans")
+    work.drop("stretches", "first", "leading")
     removed = remove_spans(ps.with_lists(texts, spans, ["start", "size"], "left"))
     return removed.select(ps.original_id(F.col("doc")).alias("doc_id"), "n_words", "n_removed", "kept")
 
