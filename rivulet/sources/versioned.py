@@ -9,7 +9,6 @@ stopped midway publishes nothing, and a path being read is never overwritten.
 from __future__ import annotations
 
 import time
-import uuid
 
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
@@ -23,20 +22,24 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def new_version_name() -> str:
-    return f"v{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+class VersionConflict(RuntimeError):
+    """Another run published a version while this one was being written."""
 
 
-def publish_version(df: DataFrame, table_dir: str, version: str | None = None) -> DataFrame:
+def new_version_name(newest: str = "") -> str:
+    """A name that sorts after ``newest``: the time to the nanosecond, or one more than the
+    newest where the clocks disagree."""
+    now = time.time_ns()
+    name = f"v{time.strftime('%Y%m%d%H%M%S', time.gmtime(now // 10**9))}{now % 10**9:09d}"
+    if name > newest:
+        return name
+    return f"v{int(newest[1:].split('-')[0].ljust(23, '0')) + 1}"
+
+
+def publish_version(df: DataFrame, table_dir: str) -> DataFrame:
     """Write ``df`` as a new version of the table at ``table_dir``, publish it, and read it back."""
-    version = version or new_version_name()
-    root = table_dir.rstrip("/")
-    df.write.mode("errorifexists").parquet(f"{root}/versions/{version}")
-    filesystem, base = _filesystem(root)
-    filesystem.create_dir(f"{base}/_published", recursive=True)
-    with filesystem.open_output_stream(f"{base}/_published/{version}") as marker:
-        marker.write(b"")
-    return df.sparkSession.read.parquet(f"{root}/versions/{version}")
+    root, _, name = table_dir.rstrip("/").rpartition("/")
+    return replace_tables({name: df}, root)[name]
 
 
 def published_versions(table_dir: str) -> list[str]:
@@ -59,11 +62,18 @@ def replace_tables(tables: dict[str, DataFrame], target_dir: str) -> dict[str, D
 
     All tables are written first and published afterwards, so readers never see a
     mix of this run's and an earlier run's tables for longer than the publishing loop.
+    A version that another run publishes meanwhile is not overruled: it may hold rows
+    that this run has not read, so this run publishes nothing and raises
+    :class:`VersionConflict`.
     """
-    version = new_version_name()
     root = target_dir.rstrip("/")
+    before = {name: published_versions(f"{root}/{name}") for name in tables}
+    version = new_version_name(max((v[-1] for v in before.values() if v), default=""))
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{root}/{name}/versions/{version}")
+    changed = [name for name in tables if published_versions(f"{root}/{name}") != before[name]]
+    if changed:
+        raise VersionConflict(f"{', '.join(changed)} in {root}: a newer version was published; read it and run again")
     filesystem, base = _filesystem(root)
     out = {}
     for name in tables:

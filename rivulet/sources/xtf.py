@@ -27,6 +27,8 @@ NAMESPACE = "http://www.interlis.ch/INTERLIS2.3"
 _XML_FORBIDDEN = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\x{FFFE}\\x{FFFF}]"
 OBJECT_SCHEMA = "file STRING, bid STRING, topic STRING, class_tag STRING, tid STRING, xml STRING"
 HEADER_SCHEMA = "file STRING, models ARRAY<STRING>"
+# Class of the row that stands for the unreadable rest of a file; its ``xml`` is the parser's message.
+MALFORMED = "malformed"
 
 
 # ---------------------------------------------------------------------------------------------
@@ -171,7 +173,7 @@ def _open(path: str):
 
 
 def _cut_file(path: str) -> Iterator[tuple]:
-    """Stream one transfer file into object rows; malformed files end with what was read."""
+    """Stream one transfer file into object rows; a malformed file ends with a row that says so."""
     depth, topic, bid, in_data, basket = 0, None, None, False, None
     with _open(path) as stream:
         try:
@@ -197,8 +199,8 @@ def _cut_file(path: str) -> Iterator[tuple]:
                 elif depth == 2 and _local(elem.tag) == "DATASECTION":
                     in_data = False
                 depth -= 1
-        except ET.ParseError:
-            return
+        except ET.ParseError as error:
+            yield (path, bid, topic, MALFORMED, None, str(error))
 
 
 def _cut_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

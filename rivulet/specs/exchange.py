@@ -41,11 +41,17 @@ class ClassSpec:
     basket: int
     fields: list = field(default_factory=list)
     provenance: bool = True
+    also_in: tuple[str, ...] = ()  # further topics in which other senders put objects of the class
 
     @property
     def tag(self) -> str:
         return f"{self.topic}.{self.element}"
 
+    @property
+    def tags(self) -> list[str]:
+        """Every element name under which the class is read; :attr:`tag` is the one written."""
+        return [f"{topic}.{self.element}" for topic in (self.topic, *self.also_in)]
+
 
 _STRUCTURE = [
     ("Bezeichnung", "text", "identifier"), ("Bemerkung", "text", "remark"),
@@ -56,7 +62,7 @@ _STRUCTURE = [
 
 ORGANISATION = ClassSpec("organisation", "Organisation", TOPIC_ADMINISTRATION, BASKET_ADMINISTRATION, [
     ("Bezeichnung", "text", "identifier"), ("Bemerkung", "text", "remark"), ("UID", "text", "uid"),
-])
+], also_in=(TOPIC_SIA405,))
 KANAL = ClassSpec("kanal", "Kanal", TOPIC_SIA405, BASKET_NETWORK, _STRUCTURE + [
     ("Nutzungsart_Ist", "code", "usage_current", "channel.usage_current"),
     ("FunktionHierarchisch", "code", "function_hierarchic", "channel.function_hierarchic"),

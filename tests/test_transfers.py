@@ -4,11 +4,12 @@ self-referencing organisation."""
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from rivulet.plans import sewer_export, sewer_import, transfers
 from rivulet.sources import xtf
-from rivulet.sources.versioned import read_current
+from rivulet.sources.versioned import VersionConflict, new_version_name, publish_version, read_current
 
 from helpers import data_dir
 
@@ -76,6 +77,50 @@ def test_self_referencing_organisation(spark):
     assert org[0].remark is None
 
 
+def test_organisations_are_read_from_the_network_topic_and_malformed_ones_change_nothing(spark):
+    folder = tempfile.mkdtemp(prefix="topics-")
+    network = SELF_REFERENCING.replace("SIA405_Base_Abwasser_LV95.Administration", "SIA405_ABWASSER_2015_LV95.SIA405_Abwasser")
+    # Made up for the test: the second file has an unescaped ampersand in the organisation's name.
+    broken = network.replace("chtest0000000001", "chtest0000000002").replace(
+        "<Bezeichnung>Abwasserverband", "<Bezeichnung>Wasser & Abwasserverband")
+    for name, text in (("good.xtf", network), ("broken.xtf", broken)):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    status = sewer_import.import_transfer(spark, data_dir("sf0.001"), folder, "sia405", out_dir=f"{folder}/out")
+    assert [tuple(r) for r in status.collect()] == [("organisation", "chtest0000000001", "NEW")]
+    malformed = spark.read.parquet(f"{folder}/out/malformed_objects").collect()
+    # Each class is read by itself, so a file that cannot be read on is listed for every class.
+    assert {os.path.basename(r.file) for r in malformed} == {"broken.xtf"}
+    assert "organisation" in {r.exchange_class for r in malformed}
+    cut = xtf.read_objects(spark, folder).where(F.col("class_tag") == xtf.MALFORMED).collect()
+    assert [os.path.basename(r.file) for r in cut] == ["broken.xtf"]
+
+
+def test_newest_version_is_read_and_a_conflicting_one_refused(spark):
+    table = tempfile.mkdtemp(prefix="versions-") + "/numbers"
+    for i in range(4):
+        publish_version(spark.range(i + 1), table)
+        assert read_current(spark, table).count() == i + 1
+    assert new_version_name("v99990101000000-abcdef01") > "v99990101000000-abcdef01"
+
+    class Late:
+        """Rows whose write ends only after another run has published."""
+
+        def __init__(self, df):
+            self.df, self.sparkSession, self.write = df, df.sparkSession, self
+
+        def mode(self, _):
+            return self
+
+        def parquet(self, path):
+            publish_version(self.df.limit(2), table)
+            self.df.write.parquet(path)
+
+    with pytest.raises(VersionConflict):
+        publish_version(Late(spark.range(9)), table)
+    assert read_current(spark, table).count() == 2
+
+
 def test_water_transfer_with_hydraulics(spark):
     from rivulet.plans import water
 
