@@ -47,7 +47,7 @@ def stretches(values: np.ndarray, before: np.ndarray, length: int, core: int) ->
     sums = tb.prefix_sums(values)
     up_to = len(values) - core + 1
     cores = tb.mix((sums[core:] - sums[:up_to]) * tb.powers(up_to)[1])
-    least, place = tb.window_minima(cores, length - core + 1)
+    least = tb.window_minima(cores, length - core + 1)
     inside = np.zeros(n + 1, np.int8)
     texts = np.flatnonzero(np.diff(before) >= length)
     np.add.at(inside, before[texts], 1)
@@ -66,7 +66,8 @@ def stretches(values: np.ndarray, before: np.ndarray, length: int, core: int) ->
         first = np.repeat(first, pieces) + piece * LONGEST_STRETCH
         runs = np.minimum(edge - first, LONGEST_STRETCH)
     text = np.searchsorted(before, first, "right") - 1
-    moves = np.concatenate(([0], np.cumsum(place[1:] != place[:-1])))
+    # While the least core stays equal, its place moves on just when a run starts with it.
+    moves = np.concatenate(([0], np.cumsum(cores[:n - 1] == least[:-1])))
     places = 1 + moves[first + runs - 1] - moves[first]
     content = tb.run_hashes(sums, first, first + runs + length - 1)
     return text, first - before[text], runs, places, least[first].view(np.int64), content.view(np.int64)

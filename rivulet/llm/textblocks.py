@@ -15,7 +15,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 2 << 20
+#: Small enough for a block's arrays to stay in the processor's cache.
+BLOCK_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15 | 5
 _U64 = (1 << 64) - 1
 
@@ -132,13 +133,11 @@ def shingles(words: np.ndarray, counts: np.ndarray, k: int) -> tuple[np.ndarray,
     return run_hashes(prefix_sums(words), starts, np.minimum(starts + k, counts[text + 1])), before
 
 
-def window_minima(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The least of ``values[i:i + width]`` and its first place, for every ``i`` with a whole window."""
-    best, place, span = values, np.arange(len(values), dtype=np.int32), 1
+def window_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of ``values[i:i + width]`` for every ``i`` with a whole window."""
+    best, span = values, 1
     while span < width:
         step = min(span, width - span)
-        take = best[step:] < best[:-step]
         best = np.minimum(best[step:], best[:-step])
-        place = np.where(take, place[step:], place[:-step])
         span += step
-    return best, place
+    return best
