@@ -216,10 +216,12 @@ def bounded_overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFra
         bound, "a long, b long, at_most long, possible boolean")
 
 
-def set_texts(texts: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One text for each set of the pairs."""
+def set_texts(work: Workspace, texts: DataFrame, sets: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+    """One text for each set of the pairs. Where the texts are is stored first, so Spark knows how
+    few they are and shuffles all texts only if they are many."""
     wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-    return texts.join(sets.join(wanted, "set").select("set", "doc", "version"), ["doc", "version"]).select("set", "text")
+    places = work.stored(sets.join(wanted, "set").select("set", "doc", "version"), f"{name}-places")
+    return work.stored(texts.join(places, ["doc", "version"]).select("set", "text"), name)
 
 
 def overlaps(pairs: DataFrame, texts: DataFrame, k: int) -> DataFrame:
@@ -232,8 +234,12 @@ def overlaps(pairs: DataFrame, texts: DataFrame, k: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for x, y in zip(shingles(batch.column("x")), shingles(batch.column("y"))):
+            found, b = [], np.asarray(batch.column("b"))
+            # Pairs come sorted by their second set, so its text is mostly that of the pair before.
+            new = np.append(True, b[1:] != b[:-1])[:len(b)]
+            second = shingles(batch.column("y").filter(pa.array(new)))
+            for x, other in zip(shingles(batch.column("x")), new.tolist()):
+                y = next(second) if other else y
                 at = np.minimum(np.searchsorted(y, x), len(y) - 1)
                 found.append((int((y[at] == x).sum()), len(x) + len(y)))
             yield pa.RecordBatch.from_arrays(
@@ -273,7 +279,7 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     led = entries.where("set <> leader").select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct()
     led = work.stored(bounded_overlaps(led, sets, percent), "led")
     possible = led.where("possible").select("a", "b")
-    compared = work.stored(overlaps(possible, work.stored(set_texts(texts, sets, possible), "led-texts"), k), "compared")
+    compared = work.stored(overlaps(possible, set_texts(work, texts, sets, possible, "led-texts"), k), "compared")
     work.drop("led-texts")
     joined = connected_components(compared.where(similar).select("a", "b"))
 
@@ -297,7 +303,7 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         pairs = still_open.where("a IS NOT NULL").select("a", "b").distinct()
         pairs = work.stored(pairs.join(compared, ["a", "b"], "left_anti"), f"pairs-{step}")
         if not pairs.isEmpty():
-            more = work.stored(overlaps(pairs, work.stored(set_texts(texts, sets, pairs), f"texts-{step}"), k), f"more-{step}")
+            more = work.stored(overlaps(pairs, set_texts(work, texts, sets, pairs, f"texts-{step}"), k), f"more-{step}")
             work.drop(f"texts-{step}")
             compared = compared.unionByName(more)
             links = more.where(similar).select("a", "b")
