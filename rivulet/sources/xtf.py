@@ -312,3 +312,50 @@ def detect_model(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     for name, profile in reversed(MODEL_PRIORITY):
         choice = F.when(F.array_contains("models", name), F.lit(profile)).otherwise(choice)
     return headers.withColumn("model", choice)
+
+
+class _HeaderModels:
+    """Parser target that keeps the names of the header's models and builds no tree."""
+
+    def __init__(self):
+        self.open: list[str] = []
+        self.names: list[str] = []
+
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
+        self.open.append(_local(tag))
+        if self.open[1:] == ["HEADERSECTION", "MODELS", "MODEL"] and "NAME" in attributes:
+            self.names.append(attributes["NAME"])
+
+    def end(self, tag: str) -> None:
+        self.open.pop()
+
+    def close(self) -> list[str]:
+        return self.names
+
+
+def _text_models(content: str | None) -> list[str] | None:
+    """Model names in the header of a transfer's text, None if it is not well-formed to its end."""
+    if content is None:
+        return None
+    parser = ET.XMLParser(target=_HeaderModels())
+    try:
+        parser.feed(content)
+        return parser.close()
+    except ET.ParseError:
+        return None
+
+
+def detect_text_model(files: DataFrame) -> DataFrame:
+    """Per row of ``files`` (``file_name``, ``content``): ``(file_name, model)``, the first of the
+    profiles KEK, SIA405, DSS and water that the header names exactly, else "not found"; null if the
+    content is null or not well-formed as a whole."""
+    profiles = list(dict.fromkeys(profile for _, profile in MODEL_PRIORITY))
+
+    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [_text_models(content) for content in batch["content"]]
+            yield pd.DataFrame({"file_name": batch["file_name"], "model": [
+                None if names is None else next((p for p in profiles if p in names), "not found")
+                for names in found]}, dtype=object)
+
+    return files.select("file_name", "content").mapInPandas(judge, "file_name string, model string")

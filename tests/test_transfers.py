@@ -159,3 +159,22 @@ def test_both_transfer_readers_decode_alike(spark):
         cols = [c for c in df.columns if c not in ("file", "t_basket")]
         assert df.select(*cols).exceptAll(by_class[cls].select(*cols)).count() == 0, cls
         assert by_class[cls].select(*cols).exceptAll(df.select(*cols)).count() == 0, cls
+
+
+def test_models_of_delivered_files(spark):
+    # Made-up files: many models, similar names, a name outside the header, and broken texts.
+    def file(*models, body="", end="</TRANSFER>"):
+        names = "".join(f'<MODEL NAME="{m}"/>' for m in models)
+        return (f'<?xml version="1.0" encoding="UTF-8"?><TRANSFER xmlns="http://www.interlis.ch/INTERLIS2.3"><HEADERSECTION>'
+                f"<MODELS>{names}</MODELS></HEADERSECTION><DATASECTION>{body}</DATASECTION>{end}")
+
+    kek, sewer, dss, wasser = "VSA_KEK_2019_LV95", "SIA405_ABWASSER_2015_LV95", "DSS_2015_LV95", "SIA405_WASSER_LV95"
+    files = {
+        "many": (file(*(f"Extra_{i}" for i in range(30)), sewer, kek), kek), "dss": (file(wasser, dss), dss),
+        "water": (file(wasser), wasser), "similar": (file(f"{kek}_X", sewer.lower(), f" {dss}"), "not found"),
+        "outside": (file("Units", body=f'<MODELS><MODEL NAME="{kek}"/></MODELS>'), "not found"),
+        "cut": (file(kek, end=""), None), "ampersand": (file(kek, body="a & b"), None), "empty": ("", None), "null": (None, None)}
+    table = spark.createDataFrame([(n, text) for n, (text, _) in files.items()], "file_name string, content string")
+    assert {r.file_name: r.model for r in xtf.detect_text_model(table).collect()} == {n: m for n, (_, m) in files.items()}
+    assert transfers.detect_delivered_models(spark, data_dir("sf0.001")).count() == spark.read.parquet(
+        f"{data_dir('sf0.001')}/transfer_file.parquet").count()
