@@ -82,6 +82,9 @@ TABLES: dict[str, list[tuple[str, str]]] = {
         ("obj_id", "STRING"), ("table_name", "STRING"), ("part_kind", "STRING"),
         ("fk_wastewater_structure", "STRING"), ("object", "STRING"), ("fk_wastewater_networkelement", "STRING"),
         ("fk_connection_object", "STRING"), ("fk_hazard_source", "STRING"),
+        ("fk_waste_water_treatment_plant", "STRING"), ("fk_water_course_segment", "STRING"),
+        ("fk_watercourse", "STRING"), ("fk_surface_water_bodies", "STRING"), ("fk_sector_water_body", "STRING"),
+        ("fk_measuring_point", "STRING"), ("fk_measurement_series", "STRING"),
     ],
     "water_object": [("id", "BIGINT"), ("table_name", "STRING"), ("subscriber_type", "STRING")],
     "transfer_file": [("file_name", "STRING"), ("content", "STRING")],
