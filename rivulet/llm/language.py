@@ -107,6 +107,9 @@ class KneserNey:
             self.pairs, before_pair.astype(float), self._letter(self.pairs & (1 << BITS) - 1))
         self.trigrams = codes
         self.heads, self.back, self.p = self._level(codes, counts, self._pair(codes & mask))
+        #: Mean and variance of the bits that a single letter of the training texts costs.
+        self.mean = np.average(self.bits(codes), weights=counts)
+        self.variance = np.average((self.bits(codes) - self.mean) ** 2, weights=counts)
 
     @staticmethod
     def _level(codes: np.ndarray, counts: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -186,8 +189,9 @@ def identify_languages(documents: DataFrame, train_on: Column, id_col: str = "do
     ``rejected``, one row per input row. Null texts and texts without letters are ``und`` with score
     0 and rejected, as is everything if no row has a label. Other texts are rejected if their bits
     per letter exceed the mean of their language's training texts by ``tolerance`` standard
-    deviations; texts of fewer than ``least_letters`` letters say too little for that. Training
-    rows without a language are not used. Other columns are ignored.
+    deviations. These are measured on texts of at least ``least_letters`` letters; a shorter text's
+    average varies more, so its limit is wider by the variance of single letters over their number.
+    Training rows without a language are not used. Other columns are ignored.
     """
     work = Workspace(documents.sparkSession, "language")
     trained = F.coalesce(train_on, F.lit(False))
@@ -195,13 +199,18 @@ def identify_languages(documents: DataFrame, train_on: Column, id_col: str = "do
         F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     texts = documents.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("version"),
                              trained.alias("trained"), F.col(text_col).alias("text"))
-    rated = work.stored(measure(texts, train(labelled)), "rated")
-    usual = rated.where((F.col("trained")) & (F.col("letters") >= least_letters)).groupBy("lang_pred").agg(
-        F.avg("bits").alias("mean"), F.coalesce(F.stddev("bits"), F.lit(0.0)).alias("sd")).collect()
+    models = train(labelled)
+    rated = work.stored(measure(texts, models), "rated")
+    usual = {u.lang_pred: (u["mean"], u.sd) for u in rated.where(
+        (F.col("trained")) & (F.col("letters") >= least_letters)).groupBy("lang_pred").agg(
+        F.avg("bits").alias("mean"), F.coalesce(F.stddev("bits"), F.lit(0.0)).alias("sd")).collect()}
+    missing = F.greatest(F.lit(0.0), 1 / F.greatest("letters", F.lit(1)) - 1 / least_letters)
     limit = F.lit(None).cast("double")
-    for u in usual:
-        limit = F.when(F.col("lang_pred") == u.lang_pred, u["mean"] + tolerance * max(u.sd, 0.05)).otherwise(limit)
-    odd = (F.col("letters") >= least_letters) & (F.col("bits") > limit)
+    for lang, model in models.items():
+        mean, sd = usual.get(lang, (float(model.mean), 0.0))
+        spread = F.sqrt(max(sd, 0.05) ** 2 + float(model.variance) * missing)
+        limit = F.when(F.col("lang_pred") == lang, mean + tolerance * spread).otherwise(limit)
+    odd = F.col("bits") > limit
     return rated.select("doc_id", "version", "trained", "lang_pred", "score", "bits",
                         ((F.col("lang_pred") == UNDECIDED) | F.coalesce(odd, F.lit(False))).alias("rejected"))
 

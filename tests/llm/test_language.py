@@ -43,3 +43,14 @@ def test_odd_tables(spark):
         ("en", False), ("en", True), ("und", True), ("und", True)]
     assert identify_languages(documents.limit(0), F.lit(True)).count() == 0
     assert {r.lang_pred for r in identify_languages(documents, F.lit(False)).collect()} == {"und"}
+
+
+def test_short_texts_are_judged_by_a_wider_limit(spark):
+    documents = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    # Made-up texts of random letters and in languages that no model has learnt.
+    odd = ["zxqvkjwpfhgbzzkqxwvj", "qpwk xzvj kkqz wvxq jzzp fqxk", "Wszyscy ludzie rodzą się wolni i równi", "Все люди рождаются"]
+    more = spark.createDataFrame([(-i, t, None) for i, t in enumerate(odd, 1)], "doc_id long, text string, lang string")
+    found = identify_languages(documents.unionByName(more), four_fifths() & (F.col("doc_id") >= 0))
+    assert [r.rejected for r in found.where("doc_id < 0").collect()] == [True] * len(odd)
+    short = found.join(documents.where("length(text) BETWEEN 10 AND 150").select("doc_id"), "doc_id", "left_semi").collect()
+    assert len(short) > 20 and sum(r.rejected for r in short) < 0.05 * len(short)
