@@ -2,8 +2,9 @@
 
 Documents are linked through hubs (here: equal texts), never pairwise. Every document starts
 in a shard of its own hash. In each round a hub's documents look where most of them are, among
-the shards with room, and move there as far as the quota goes. What no link holds fills the
-shards up, so their counts differ by one at most.
+the shards with room, and move there as far as the quota goes; if none of them is in such a
+shard, the hub's hash names one. The rest fills the shards up hub by hub, so their counts differ
+by one at most.
 
 Everything runs as DataFrame expressions; the driver sees a few numbers per shard.
 """
@@ -22,16 +23,21 @@ NUMBERED_ROWS = 20_000
 
 
 def numbered(rows: DataFrame, group: str, total: int) -> DataFrame:
-    """Add ``position``: gapless numbers from 0 within ``group``, whatever its size. Rows are
-    dealt to parts by their ``key``; sums of the parts before give each part its first number."""
+    """Add ``position``: gapless numbers from 0 within ``group``, whatever its size, in which linked
+    rows (``members`` of one ``hub``) follow one another. Rows are dealt to parts by their hub or
+    ``key``, large hubs to parts of their own; sums of the parts before give each its first number."""
     parts = max(1, -(-total // NUMBERED_ROWS))
-    rows = rows.withColumn("part", F.pmod("key", F.lit(parts)))
-    sums = rows.groupBy(group, "part").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy(group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sums = sums.select(group, "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    own = F.row_number().over(Window.partitionBy(group, "part").orderBy("key"))
-    return rows.withColumn("own", own).join(sums, [group, "part"]).withColumn(
-        "position", F.col("before") + F.col("own") - 1).drop("part", "own", "before")
+    large = F.col("members") > NUMBERED_ROWS
+    rows = rows.withColumn("order", F.when(F.col("members") > 1, F.col("hub")).otherwise(F.col("key"))).withColumn(
+        "part", F.when(large, F.col("hub")).otherwise(F.pmod("order", F.lit(parts)))).withColumn(
+        "piece", F.when(large, F.pmod("key", F.ceil(F.col("members") / NUMBERED_ROWS))).otherwise(0))
+    part = [group, "part", "piece"]
+    sums = rows.groupBy(*part).agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy(group).orderBy("part", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(*part, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    own = F.row_number().over(Window.partitionBy(*part).orderBy("order", "key"))
+    return rows.withColumn("own", own).join(sums, part).withColumn(
+        "position", F.col("before") + F.col("own") - 1).drop("order", "part", "piece", "own", "before")
 
 
 def by_shard(values: list[int], shard: Column) -> Column:
@@ -39,22 +45,21 @@ def by_shard(values: list[int], shard: Column) -> Column:
 
 
 def propagate(linked: DataFrame, free: list[int], rounds: int, work: Workspace) -> DataFrame:
-    """Move linked rows (``hub``, ``key``, ``shard``) to the shards of their neighbours and mark
+    """Move linked rows (``hub``, ``members``, ``key``, ``shard``) to the shards of their neighbours and mark
     those that a quota let in as ``placed``. Takes their numbers from ``free``."""
     state, waiting = linked.withColumn("placed", F.lit(False)), linked.count()
     open_shards = set(range(len(free)))
     for r in range(rounds):
         room = F.array(*map(F.lit, sorted(open_shards))).cast("array<int>")
-        votes = state.where(F.array_contains(room, F.col("shard"))).groupBy("hub", "shard").agg(
-            F.count(F.lit(1)).alias("n"))
-        wish = votes.groupBy("hub").agg(
-            F.max(F.struct("n", F.xxhash64("hub", "shard").alias("tie"), "shard")).alias("most"),
-            F.sum("n").alias("size")).select("hub", F.col("most.shard").alias("target"), "size")
+        votes = state.groupBy("hub", "shard").agg(F.count(F.lit(1)).alias("n"))
+        vote = F.when(F.array_contains(room, F.col("shard")), F.struct("n", F.xxhash64("hub", "shard").alias("tie"), "shard"))
+        any_open = F.element_at(room, (F.pmod(F.xxhash64("hub", F.lit(r)), F.size(room)) + 1).cast("int"))
+        wish = votes.groupBy("hub").agg(F.max(vote).alias("most")).select(
+            "hub", F.coalesce("most.shard", any_open).alias("target"))
         # Small groups are let in whole, large ones member by member as far as the quota goes.
-        large = F.col("size") > sum(free) // (len(free) * 16)
+        large = F.col("members") > sum(free) // (len(free) * 16)
         step = F.pmod(F.when(large, F.xxhash64("key")).otherwise(F.xxhash64("hub")), F.lit(QUOTA_STEPS))
-        moving = work.stored(state.join(wish, "hub", "left").withColumn(
-            "step", F.when(~F.col("placed") & F.col("target").isNotNull(), step)).drop("size"), f"round-{r}")
+        moving = work.stored(state.join(wish, "hub").withColumn("step", F.when(~F.col("placed"), step)), f"round-{r}")
         asked = moving.where("step IS NOT NULL").groupBy("target", "step").agg(F.count(F.lit(1)).alias("n"))
         up_to = F.sum("n").over(Window.partitionBy("target").orderBy("step"))
         fits = up_to <= by_shard(free, F.col("target"))
@@ -91,13 +96,14 @@ def balanced_shards(rows: DataFrame, hub: Column, key: Column, shards: int = 8,
     total = rows.count()
     quota = [total // shards + (s < total % shards) for s in range(shards)]
     free = list(quota)
-    groups = rows.where("has_hub").groupBy("hub").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
-        "hub", F.lit(True).alias("linked"))
-    rows = rows.join(groups, "hub", "left").withColumn("linked", F.coalesce(F.col("linked") & F.col("has_hub"), F.lit(False)))
+    groups = rows.where("has_hub").groupBy("hub").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    rows = rows.join(groups, "hub", "left").withColumn(
+        "members", F.when(F.col("has_hub"), F.col("members"))).fillna(1, "members")
     own = F.pmod("key", F.lit(shards)).cast("int")
-    placed = propagate(rows.where("linked").select("row", "hub", "key", own.alias("shard")), free, rounds, work)
-    dealt = placed.select("row", "key", F.when(F.col("placed"), F.col("shard")).otherwise(-1).alias("shard")).unionByName(
-        rows.where("NOT linked").select("row", "key", F.lit(-1).alias("shard")))
+    placed = propagate(rows.where("members > 1").select("row", "hub", "members", "key", own.alias("shard")), free, rounds, work)
+    kept = ["row", "hub", "members", "key"]
+    dealt = placed.select(*kept, F.when(F.col("placed"), F.col("shard")).otherwise(-1).alias("shard")).unionByName(
+        rows.where("members = 1").select(*kept, F.lit(-1).alias("shard")))
     dealt = numbered(work.stored(dealt, "dealt"), "shard", total)
     filled = [q - f for q, f in zip(quota, free)]
     ends = [sum(free[:s + 1]) for s in range(shards)]

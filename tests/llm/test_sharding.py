@@ -32,3 +32,15 @@ def test_odd_tables(spark):
     got = shard_documents(documents).collect()
     assert len(got) == 5 and len({(r.shard, r.slot) for r in got}) == 5
     assert shard_documents(documents.limit(0)).count() == 0
+
+
+def test_copies_stay_together_while_a_shard_has_room(spark):
+    # Made-up texts: a third of all rows are one text, the others are pairs.
+    rows = [(i, "hot" if i % 3 == 0 else f"pair {i // 6}-{i % 3}") for i in range(24000)]
+    shards, counts = defaultdict(set), Counter()
+    for r in shard_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        shards[rows[r.doc_id][1]].add(r.shard)
+        counts[r.shard] += 1
+    assert set(counts.values()) == {3000}
+    # Only the pair at the end of a shard may be cut.
+    assert sum(len(s) > 1 for t, s in shards.items() if t != "hot") <= 7
