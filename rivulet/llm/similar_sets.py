@@ -11,7 +11,7 @@ all pairs of a list:
   comparison for each of them;
 * for the rest of a list, the sizes of the overlaps with the common leader bound the overlap
   of two sets, and only pairs that can still be similar are compared: first each set with its
-  likeliest partner in another group, again as long as that joins groups, then all that is left.
+  likeliest partners in other groups, again as long as that joins groups, then all that is left.
 
 Before texts are moved for a comparison, the parities of both sets' shingles over a few bits
 bound their overlap from above, which rules out most sets that are not similar.
@@ -20,6 +20,7 @@ bound their overlap from above, which rules out most sets that are not similar.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,13 @@ from rivulet.operators.components import connected_components
 #: shingles depends on it, never a result).
 COUNTERS = 1 << 18
 
+#: Parts in which lists are searched for the first time. Each entry of a list carries its set's
+#: parities then, several times the size of all texts, so only a part of them is shuffled at once.
+LIST_PARTS = 6
+
+#: Partners that each set of a list is compared with in one round; all others follow in the last.
+PARTNERS = 16
+
 
 def shingle_frequencies(texts: DataFrame, k: int) -> np.ndarray:
     """Frequency of every shingle of all texts, summed in :data:`COUNTERS` counters."""
@@ -155,7 +163,7 @@ def lead_blocks(percent: int):
 
 def open_pairs(percent: int, every: bool):
     """Pairs ``a``, ``b`` of a list that no link joins yet and that can still be similar: all of
-    them, or only the likeliest partner of each set. Lists with such pairs are named as ``token``
+    them, or only the likeliest partners of each set. Lists with such pairs are named as ``token``
     in rows of their own."""
 
     def pairs_of(size, place, member, leader, at_least, at_most, component, parity) -> Iterator[tuple[int, int]]:
@@ -180,7 +188,7 @@ def open_pairs(percent: int, every: bool):
             hit = (size[i] + size[j] - apart) // 2 >= least
             if hit.any():
                 j, apart = j[hit], apart[hit]
-                yield from ((member[i], x) for x in (member[j] if every else member[j[[apart.argmin()]]]))
+                yield from ((member[i], x) for x in (member[j] if every else member[j[apart.argsort(kind="stable")[:PARTNERS]]]))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["token", "size", "place", "set", "leader", "at_least", "at_most", "component", "parity"]
@@ -274,6 +282,8 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     sets = work.stored(rows.where("size > 0").groupBy("set").agg(
         F.min(F.struct("doc", "version")).alias("at"), F.first("size").alias("size"), F.first("parity").alias("parity")
     ).select("set", "at.*", "size", "parity"), "sets")
+    members = work.stored(rows.select("doc", "size", "set"), "members")
+    work.drop("rows")
 
     similar = F.expr(f"100 * overlap >= {percent} * (sizes - overlap)")
     led = entries.where("set <> leader").select(F.col("set").alias("a"), F.col("leader").alias("b")).distinct()
@@ -287,7 +297,8 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     known = led.join(compared, ["a", "b"], "left").select(
         F.col("a").alias("set"), F.col("b").alias("leader"), F.coalesce("overlap", F.lit(0)).alias("at_least"),
         F.coalesce("overlap", "at_most").alias("at_most"))
-    every = False
+    # Lists that hold no more pairs than there are sets are searched for all of them at once.
+    n_sets, every = sets.count(), False
     while True:
         placed = entries.join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn(
             "component", F.coalesce("component", "set"))
@@ -298,8 +309,11 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                    .select("token", "size", "place", "set", "leader", F.coalesce("at_least", "size").alias("at_least"),
                            F.coalesce("at_most", "size").alias("at_most"), "component", "parity"))
         step += 1
-        still_open = work.stored(related.repartition("token").sortWithinPartitions("token", "size", "set").mapInArrow(
-            open_pairs(percent, every), "token long, a long, b long"), f"open-{step}")
+        parts = 1 if step > 1 else LIST_PARTS
+        still_open = reduce(DataFrame.unionByName, [
+            work.stored(related.where(F.pmod("token", F.lit(parts)) == part).repartition("token").sortWithinPartitions(
+                "token", "size", "set").mapInArrow(open_pairs(percent, every), "token long, a long, b long"),
+                f"open-{step}-{part}") for part in range(parts)])
         pairs = still_open.where("a IS NOT NULL").select("a", "b").distinct()
         pairs = work.stored(pairs.join(compared, ["a", "b"], "left_anti"), f"pairs-{step}")
         if not pairs.isEmpty():
@@ -313,18 +327,22 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
                     joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
         if every or still_open.isEmpty():
             break
-        every = pairs.isEmpty() or not joins
         # Links only join groups, so a list without an open pair never has one again.
         entries = work.stored(entries.join(still_open.where("token IS NOT NULL").select("token"), "token", "left_semi"),
                               f"entries-{step}")
-    grouped = rows.select("doc", "size", "set").join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn(
+        left = entries.groupBy("token").agg(F.count(F.lit(1)).alias("n")).agg(
+            F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
+        every = pairs.isEmpty() or not joins or left <= n_sets
+        work.drop(f"pairs-{step}", *(f"open-{step}-{part}" for part in range(parts)),
+                  f"entries-{step - 1}" if step > 1 else "entries")
+    grouped = members.join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "component", F.coalesce("component", "set"))
     first = work.stored(grouped.where("size > 0").groupBy("component").agg(
         F.count(F.lit(1)).alias("n"), F.min("doc").alias("first")).where("n > 1").drop("n"), "first")
-    work.drop("entries", "sets", "led", "compared")
-    return grouped.join(first, "component", "left").select(
+    return work.result(grouped.join(first, "component", "left").select(
         ps.original_id(F.col("doc")).alias("doc_id"), F.col("size").alias("n_shingles"),
-        ps.original_id(F.when(F.col("size") > 0, F.coalesce("first", "doc")).otherwise(F.col("doc"))).alias("component_id"))
+        ps.original_id(F.when(F.col("size") > 0, F.coalesce("first", "doc")).otherwise(F.col("doc"))).alias("component_id")),
+        "groups")
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

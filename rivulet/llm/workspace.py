@@ -35,3 +35,10 @@ class Workspace:
         for name in names:
             path = jvm.org.apache.hadoop.fs.Path(self._made.pop(name))
             path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+    def result(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` and delete every other table of this run: nothing else is read again."""
+        others = list(self._made)
+        stored = self.stored(df, name)
+        self.drop(*others)
+        return stored
