@@ -3,6 +3,11 @@
 Each stage takes ``(spark, docs, sf_dir)``, works on everything the stage before kept, and
 returns documents for the next; the last returns where each document goes.
 
+Every stage takes null, empty and very long texts, repeated rows and rows without an id, and
+returns no documents for an empty table. Rows are judged by id and text together, so repeated rows
+share one fate, except that ``mixing`` may repeat them and ``near_duplicates`` goes by id alone: it
+keeps all rows of a group's smallest id. Documents without text are similar to nothing.
+
 * ``language`` drops documents that no language model recognises.
 * ``near_duplicates`` keeps one document of each group of similar ones: the smallest id.
 * ``decontamination`` drops documents that hold passages of benchmark items.
@@ -67,6 +72,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of ``sf_dir``; each result is written before the next starts."""
     work = Workspace(spark, "corpus-pipeline")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    before = None
     for name, stage in STAGES:
         docs = work.stored(stage(spark, docs, sf_dir), name)
+        if before:
+            work.drop(before)
+        before = name
     return docs
