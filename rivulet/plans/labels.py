@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions import numbers as N
+from rivulet.sources.register import Register
 
 GEOJSON_SCHEMA = """
 type STRING,
@@ -90,7 +91,7 @@ def attach_labels(labels: DataFrame, reaches: DataFrame, structures: DataFrame,
                   rotation_offset: float = 0.0) -> tuple[DataFrame, DataFrame]:
     """Labels of exported objects in exchange form, and the rejected labels with a reason.
 
-    Kept: non-empty text, a labelled layer, and an owner among the exported ``reaches``
+    Kept: text that is not empty (blank text is text), a labelled layer, and an owner among the exported ``reaches``
     or ``structures`` (``obj_id`` columns). The rotation is shifted by ``rotation_offset``
     and folded into 0..359.9; text is aligned left and bottom.
     """
@@ -98,7 +99,7 @@ def attach_labels(labels: DataFrame, reaches: DataFrame, structures: DataFrame,
               .unionByName(structures.select(F.lit(STRUCTURE_LAYER).alias("layer"), "obj_id"))
               .distinct().withColumn("_owner", F.lit(True)))
     tagged = labels.join(owners, ["layer", "obj_id"], "left")
-    reason = (F.when(F.coalesce(F.trim(F.col("text")), F.lit("")) == F.lit(""), F.lit("empty text"))
+    reason = (F.when(F.coalesce(F.col("text"), F.lit("")) == F.lit(""), F.lit("empty text"))
               .when(~F.col("layer").isin(list(LABEL_CLASSES)) | F.col("layer").isNull(), F.lit("unknown layer"))
               .when(F.col("_owner").isNull(), F.lit("owner not exported")))
     tagged = tagged.withColumn("reason", reason)
@@ -106,8 +107,27 @@ def attach_labels(labels: DataFrame, reaches: DataFrame, structures: DataFrame,
     for layer, name in LABEL_CLASSES.items():
         cls = F.when(F.col("layer") == F.lit(layer), F.lit(name)).otherwise(cls)
     kept = tagged.where(F.col("reason").isNull()).select(
-        cls.alias("exchange_class"), "layer", "obj_id", "text", "scale",
+        *(c for c in ("label_id",) if c in labels.columns), cls.alias("exchange_class"), "layer", "obj_id", "text", "scale",
         N.normalize_angle(F.col("rotation"), rotation_offset).alias("rotation"), "x", "y",
         F.lit("Left").alias("hali"), F.lit("Bottom").alias("vali"))
     rejected = tagged.where(F.col("reason").isNotNull()).select(*labels.columns, "reason")
     return kept, rejected
+
+
+def placed_labels(reg: Register) -> DataFrame:
+    """The register's map labels with the column names of :func:`read_map_labels`."""
+    return reg["map_label"].select("label_id", "layer", "obj_id", "scale", F.col("label_text").alias("text"),
+                                   F.col("label_rotation").alias("rotation"), "x", "y")
+
+
+def object_labels(spark: SparkSession, register_dir: str) -> DataFrame:
+    """The map labels of all reaches and structures in exchange form."""
+    reg = Register(spark, register_dir)
+    return attach_labels(placed_labels(reg), reg["reach"], reg["ww_structure"])[0]
+
+
+OBJECT_LABELS_SQL = """
+SELECT label_id, CASE layer WHEN 'reach' THEN 'haltung_text' ELSE 'abwasserbauwerk_text' END AS exchange_class, obj_id
+FROM map_label WHERE label_text <> '' AND ((layer = 'reach' AND obj_id IN (SELECT obj_id FROM reach))
+  OR (layer = 'wastewater_structure' AND obj_id IN (SELECT obj_id FROM ww_structure)))
+"""

@@ -113,13 +113,17 @@ def catalogue(dataset: dict[str, DataFrame], baskets: bool = False) -> DataFrame
 
 
 def encode_class(df: DataFrame, spec: X.ClassSpec, value_list: DataFrame, organisation: DataFrame,
-                 key: str = "obj_id") -> DataFrame:
+                 key: str = "obj_id", targets: dict[str, list[str]] | None = None) -> DataFrame:
     """Transfer lines ``(topic, bid, class_tag, tid, line)`` of one class.
 
+    With ``targets``, the classes that each reference column may name, references are left out of
+    the line and returned with ``exchange_class`` and ``obj_id`` as rows' ``refs``, for
+    :func:`rivulet.operators.references.resolve_references`.
+
     Codes are decoded through broadcast code lists (bounded by the model); provenance
     names the data owner and provider when they are known organisations, else "unknown".
     """
-    rows = df
+    rows, refs = df, []
     body = [xtf.text_element("OBJ_ID", F.col(key))] if spec.provenance else []
     for i, fdef in enumerate(spec.fields):
         name, kind, col = fdef[0], fdef[1], fdef[2]
@@ -129,6 +133,9 @@ def encode_class(df: DataFrame, spec: X.ClassSpec, value_list: DataFrame, organi
             body.append(xtf.text_element(name, F.col(f"_l{i}")))
         elif kind == "text":
             body.append(xtf.text_element(name, F.col(col)))
+        elif kind == "ref" and targets is not None:
+            refs.append(F.struct(F.lit(col).alias("reference"), F.lit(name).alias("element"), F.col(col).alias("value"),
+                                 F.array(*map(F.lit, targets[col])).alias("classes")))
         elif kind == "ref":
             body.append(xtf.ref_element(name, F.col(col)))
         elif kind == "date":
@@ -150,7 +157,10 @@ def encode_class(df: DataFrame, spec: X.ClassSpec, value_list: DataFrame, organi
             F.coalesce(xtf.text_element("Letzte_Aenderung", T.exchange_date(F.col("last_modification"))), F.lit("")),
             F.lit(f"</{X.METAATTRIBUTE}></Metaattribute>"))
         body.insert(1, meta)
-    return rows.select(F.lit(spec.topic).alias("topic"), F.lit(f"basket{spec.basket}").alias("bid"),
+    extra = [] if targets is None else [
+        F.lit(spec.exchange_class).alias("exchange_class"), F.col(key).cast("string").alias("obj_id"),
+        F.array(*refs).cast("array<struct<reference:string,element:string,value:string,classes:array<string>>>").alias("refs")]
+    return rows.select(*extra, F.lit(spec.topic).alias("topic"), F.lit(f"basket{spec.basket}").alias("bid"),
                        F.lit(spec.tag).alias("class_tag"), F.col(key).cast("string").alias("tid"),
                        xtf.object_line(spec.tag, F.col(key).cast("string"), body).alias("line"))
 
@@ -183,6 +193,7 @@ def _object_refs(spark: SparkSession, path: str, specs) -> DataFrame:
         schema = StructType([StructField("_TID", StringType())] + [
             StructField(n, StructType([StructField("_REF", StringType())])) for n in names])
         rows = (spark.read.format("xml").option("rowTag", spec.tag).option("recursiveFileLookup", "true")
+                .option("useLegacyXMLParser", "true")  # the newer parser stops after one root of a part file
                 .schema(schema).load(path))
         refs = F.array(*[F.struct(F.lit(n).alias("column"), F.col(f"`{n}`._REF").alias("value")) for n in names]) \
             if names else F.array().cast("array<struct<column:string,value:string>>")

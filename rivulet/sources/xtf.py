@@ -1,11 +1,9 @@
 """INTERLIS 2.3 transfer files (XTF): writing, reading and model detection.
 
-Writing: objects are encoded to one XML line each in the JVM, spread over ``n_files``
-output files by a hash of their transfer id, and every file gets its own header,
-basket wrappers and footer, so each written file is a complete, valid transfer. A
-transfer is then a folder of such files, read back like any set of transfer files.
+Writing: objects are encoded to one XML line each in the JVM and sorted over all tasks, each of
+which writes a part file. The parts, joined in the order of their names, are one document.
 
-Reading: files are parsed in parallel, one task per file, streaming the XML (comments
+Reading: transfers are parsed in parallel, one task for each, streaming the XML (comments
 and layout do not matter); each object becomes a row ``(file, bid, topic, class_tag,
 tid, xml)``, and :func:`parse_objects` types the fragments with ``from_xml``.
 """
@@ -16,6 +14,7 @@ import xml.etree.ElementTree as ET
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyarrow import fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,42 +122,56 @@ FOOTER_LINES = ["</DATASECTION>", "</TRANSFER>"]
 
 def write_transfer(objects: DataFrame, path: str, models: Sequence[tuple[str, str, str]],
                    n_files: int = 8) -> str:
-    """Write objects ``(topic, bid, class_tag, tid, line)`` as a folder of complete XTF files.
+    """Write objects ``(topic, bid, class_tag, tid, line)`` as one XTF document in ordered parts.
 
-    Objects are spread over ``n_files`` files by a hash of their transfer id; each file
-    holds the header, then per basket its objects ordered by class and transfer id, then
-    the footer. The envelope lines are ordinary rows with sort keys, so the whole write is
-    one shuffle and one sorted pass per file.
+    The part files under ``path``, joined in the order of their names, are the document: a header,
+    the baskets with their objects by class and transfer id, a footer. A basket may run across
+    parts, so any number of tasks writes one document. With a column ``document``, each of its
+    values gets a document of its own under ``path/document=<value>``, in parts as well if it is
+    large; all of them are written by one job.
     """
+    documents = "document" in objects.columns
     obj = objects.select(
-        F.pmod(F.xxhash64("tid"), F.lit(n_files)).cast("int").alias("part"),
-        F.lit(1).alias("section"), "bid", F.lit(1).alias("sub"), "class_tag", "tid", "line", "topic")
-    baskets = obj.select("part", "bid", "topic").distinct()
-    opens = baskets.select("part", F.lit(1).alias("section"), "bid", F.lit(0).alias("sub"),
-                           F.lit("").alias("class_tag"), F.lit("").alias("tid"),
-                           F.concat(F.lit("<"), xml_text(F.col("topic")), F.lit(' BID="'), xml_text(F.col("bid")),
-                                    F.lit('">')).alias("line"))
-    closes = baskets.select("part", F.lit(1).alias("section"), "bid", F.lit(2).alias("sub"),
-                            F.lit("").alias("class_tag"), F.lit("").alias("tid"),
-                            F.concat(F.lit("</"), xml_text(F.col("topic")), F.lit(">")).alias("line"))
-    parts = obj.select("part").distinct()
-
-    def envelope(section: int, texts: Sequence[str]) -> DataFrame:
-        rows = F.array(*[F.struct(F.lit(i).alias("sub"), F.lit(t).alias("line")) for i, t in enumerate(texts)])
-        return parts.select("part", F.inline(rows)).select(
-            "part", F.lit(section).alias("section"), F.lit("").alias("bid"), "sub", F.lit("").alias("class_tag"),
-            F.lit("").alias("tid"), "line")
-
-    headers = envelope(0, header_lines(models))
-    footers = envelope(2, FOOTER_LINES)
-    lines = (headers.unionByName(opens).unionByName(obj.drop("topic")).unionByName(closes)
-             .unionByName(footers))
-    ordered = lines.repartition(n_files, "part").sortWithinPartitions(
-        "part", "section", "bid", "sub", "class_tag", "tid")
-    ordered.select("part", "line").write.mode("errorifexists").partitionBy("part").text(path)
+        F.col("document") if documents else F.lit("").alias("document"), F.lit(1).alias("section"), "bid",
+        F.lit(1).alias("sub"), "class_tag", "tid", "line", "topic")
+    baskets = obj.groupBy("document", "bid", "topic").agg(F.lit("").alias("class_tag"), F.lit("").alias("tid"))
+    topic, bid = xml_text(F.col("topic")), xml_text(F.col("bid"))
+    tags = F.array(F.struct(F.lit(0).alias("sub"), F.concat(F.lit("<"), topic, F.lit(' BID="'), bid, F.lit('">')).alias("line")),
+                   F.struct(F.lit(2).alias("sub"), F.concat(F.lit("</"), topic, F.lit(">")).alias("line")))
+    baskets = baskets.select("document", F.lit(1).alias("section"), "bid", "class_tag", "tid", F.inline(tags))
+    envelope = F.array(*[F.struct(F.lit(section).alias("section"), F.lit(i).alias("sub"), F.lit(text).alias("line"))
+                         for section, texts in ((0, header_lines(models)), (2, FOOTER_LINES)) for i, text in enumerate(texts)])
+    ends = obj.select("document").distinct().select("document", F.inline(envelope)).select(
+        "*", *[F.lit("").alias(c) for c in ("bid", "class_tag", "tid")])
+    order = ["document", "section", "bid", "sub", "class_tag", "tid"]
+    ordered = (obj.drop("topic").unionByName(baskets).unionByName(ends)
+               .repartitionByRange(n_files, *order).sortWithinPartitions(*order))
+    if documents:
+        ordered.select("document", "line").write.mode("errorifexists").partitionBy("document").text(path)
+    else:
+        ordered.select("line").write.mode("errorifexists").text(path)
     return path
 
 
+def check_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Faults of the documents that :func:`write_transfer` wrote to ``path``, one for each value of
+    ``document``: transfer ids that occur twice, and references to no object of their document.
+
+    Each object is one line of a part file, so one read of the files finds all classes.
+    """
+    lines = spark.read.schema("value string, document string").text(path).where("value LIKE '% TID=\"%'")
+    objects = lines.select("document", F.regexp_extract("value", '^<([^ ]+) TID="([^"]*)"', 1).alias("class_name"),
+                           F.regexp_extract("value", '^<([^ ]+) TID="([^"]*)"', 2).alias("obj_id"),
+                           F.regexp_extract_all("value", F.lit(' REF="([^"]*)"'), F.lit(1)).alias("refs"))
+    repeated = objects.groupBy("document", "obj_id").agg(F.count(F.lit(1)).alias("n"), F.min("class_name").alias("class_name")).where(
+        "n > 1").select("document", "class_name", "obj_id", F.lit("unique_tid").alias("rule"), F.col("obj_id").alias("value"))
+    refs = objects.select("document", "class_name", "obj_id", F.explode("refs").alias("value"))
+    known = objects.select("document", F.col("obj_id").alias("value"))
+    dangling = refs.join(known, ["document", "value"], "left_anti").select(
+        "document", "class_name", "obj_id", F.lit("reference").alias("rule"), "value")
+    return repeated.unionByName(dangling)
+
+
 # ---------------------------------------------------------------------------------------------
 # Reading
 
@@ -167,9 +180,36 @@ def _local(tag: str) -> str:
     return tag.rsplit("}", 1)[-1]
 
 
+class _Parts:
+    """The part files of a document, read as one stream."""
+
+    def __init__(self, fs: pafs.FileSystem, paths: list[str]):
+        self._parts = (fs.open_input_stream(path) for path in paths)
+        self._part = next(self._parts, None)
+
+    def read(self, size: int) -> bytes:
+        while self._part is not None:
+            data = self._part.read(size)
+            if data:
+                return data
+            self._part.close()
+            self._part = next(self._parts, None)
+        return b""
+
+    def __enter__(self) -> _Parts:
+        return self
+
+    def __exit__(self, *error) -> None:
+        if self._part is not None:
+            self._part.close()
+
+
 def _open(path: str):
+    """A transfer's bytes: one file, or a folder of part files in the order of their names."""
     fs, inner = filesystem(path)
-    return fs.open_input_stream(inner)
+    if fs.get_file_info(inner).type != pafs.FileType.Directory:
+        return fs.open_input_stream(inner)
+    return _Parts(fs, sorted(f.path for f in fs.get_file_info(pafs.FileSelector(inner)) if f.base_name.startswith("part-")))
 
 
 def _cut_file(path: str) -> Iterator[tuple]:
@@ -218,10 +258,12 @@ def _cut_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def list_transfer_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """One row ``path`` per ``.xtf``/``.txt`` file under the given files or folders (content unread)."""
+    """One row ``path`` per transfer under the given files or folders (content unread): a file
+    ``.xtf``, ``.xml`` or ``.txt``, or the folder that holds a document's part files."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     files = reader.load(paths if isinstance(paths, str) else list(paths)).select("path")
-    return files.where(F.col("path").rlike(r"(?i)\.(xtf|xml|txt)$"))
+    files = files.where(F.col("path").rlike(r"(?i)\.(xtf|xml|txt)$"))
+    return files.select(F.regexp_replace("path", r"/part-[^/]*$", "").alias("path")).distinct()
 
 
 def read_objects(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

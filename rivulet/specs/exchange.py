@@ -106,6 +106,13 @@ KANALSCHADEN = ClassSpec("kanalschaden", "Kanalschaden", TOPIC_KEK, BASKET_KEK,
     ("SchadenlageEnde", "text", "clock_end"), ("Videozaehlerstand", "text", "video_counter"),
     ("Anmerkung", "text", "comments"),
 ])
+# Labels of plans: what they say, where, at which angle and aligned how.
+_LABEL = [("Plantyp", "text", "scale"), ("Textinhalt", "text", "text"), ("TextPos", "coord", "position"),
+          ("TextOri", "text", "rotation"), ("TextHAli", "text", "hali"), ("TextVAli", "text", "vali")]
+HALTUNG_TEXT = ClassSpec("haltung_text", "Haltung_Text", TOPIC_SIA405, BASKET_NETWORK,
+                         [*_LABEL, ("HaltungRef", "ref", "labelled")], provenance=False)
+ABWASSERBAUWERK_TEXT = ClassSpec("abwasserbauwerk_text", "Abwasserbauwerk_Text", TOPIC_SIA405, BASKET_NETWORK,
+                                 [*_LABEL, ("AbwasserbauwerkRef", "ref", "labelled")], provenance=False)
 SIA405_CLASSES = [ORGANISATION, KANAL, NORMSCHACHT, ABWASSERKNOTEN, HALTUNG, HALTUNGSPUNKT]
 KEK_CLASSES = SIA405_CLASSES + [UNTERSUCHUNG, KANALSCHADEN]
 

@@ -77,14 +77,27 @@ TABLES: dict[str, list[tuple[str, str]]] = {
         ("fk_valve_actuation", "INT"), ("closed", "BOOLEAN"), ("year", "INT"),
         ("identification", "STRING"), ("geometry", GEOMETRY),
     ],
-    # Objects of the further sewer and water classes, told apart by ``table_name``; the columns jobs read.
+    # Objects of the further sewer and water classes, told apart by ``table_name``.
     "sewer_object": [
-        ("obj_id", "STRING"), ("table_name", "STRING"), ("part_kind", "STRING"),
-        ("fk_wastewater_structure", "STRING"), ("object", "STRING"), ("fk_wastewater_networkelement", "STRING"),
-        ("fk_connection_object", "STRING"), ("fk_hazard_source", "STRING"),
-        ("fk_waste_water_treatment_plant", "STRING"), ("fk_water_course_segment", "STRING"),
-        ("fk_watercourse", "STRING"), ("fk_surface_water_bodies", "STRING"), ("fk_sector_water_body", "STRING"),
-        ("fk_measuring_point", "STRING"), ("fk_measurement_series", "STRING"),
+        ("obj_id", "STRING"), ("table_name", "STRING"), ("part_kind", "STRING"), ("identifier", "STRING"),
+        ("remark", "STRING"), ("fk_wastewater_structure", "STRING"), *_PROVENANCE,
+        ("kind", "STRING"), ("location", "STRING"), ("path", "STRING"), ("class", "STRING"), ("object", "STRING"),
+        ("fk_data_media", "STRING"), ("path_relative", "STRING"), ("fk_watercourse", "STRING"),
+        ("fk_surface_water_bodies", "STRING"), ("highwater_level", "DECIMAL(7,3)"), ("fk_sector_water_body", "STRING"),
+        ("purpose", "STRING"), ("fk_waste_water_treatment_plant", "STRING"), ("fk_water_course_segment", "STRING"),
+        ("serial_number", "STRING"), ("fk_measuring_point", "STRING"), ("dimension", "STRING"),
+        ("time", "TIMESTAMP_NTZ"), ("value", "DOUBLE"), ("fk_measurement_series", "STRING"),
+        ("fk_measuring_device", "STRING"), ("object_kind", "STRING"), ("fk_wastewater_networkelement", "STRING"),
+        ("fk_connection_object", "STRING"), ("date", "TIMESTAMP_NTZ"), ("fk_hazard_source", "STRING"),
+        ("surface_area", "DECIMAL(8,2)"), ("discharge_coefficient_rw_current", "DECIMAL(5,2)"),
+        ("discharge_coefficient_ww_current", "DECIMAL(5,2)"), ("fk_wastewater_networkelement_rw_current", "STRING"),
+        ("fk_wastewater_networkelement_ww_current", "STRING"), ("fk_wastewater_networkelement_rw_planned", "STRING"),
+        ("fk_wastewater_networkelement_ww_planned", "STRING"), ("perimeter_geometry", GEOMETRY), ("area_set", "STRING"),
+        ("perimeter", GEOMETRY), ("elements", "ARRAY<STRING>"),
+    ],
+    "map_label": [
+        ("label_id", "BIGINT"), ("layer", "STRING"), ("obj_id", "STRING"), ("scale", "STRING"), ("label_text", "STRING"),
+        ("label_rotation", "DOUBLE"), ("x", "DOUBLE"), ("y", "DOUBLE"),
     ],
     "water_object": [("id", "BIGINT"), ("table_name", "STRING"), ("subscriber_type", "STRING")],
     "transfer_file": [("file_name", "STRING"), ("content", "STRING")],
