@@ -153,9 +153,10 @@ def write_transfer(objects: DataFrame, path: str, models: Sequence[tuple[str, st
     return path
 
 
-def check_documents(spark: SparkSession, path: str) -> DataFrame:
+def check_documents(spark: SparkSession, path: str, elsewhere: DataFrame | None = None) -> DataFrame:
     """Faults of the documents that :func:`write_transfer` wrote to ``path``, one for each value of
-    ``document``: transfer ids that occur twice, and references to no object of their document.
+    ``document``: transfer ids that occur twice, and references to no object of their document nor
+    to one of those held ``elsewhere`` (``obj_id``).
 
     Each object is one line of a part file, so one read of the files finds all classes.
     """
@@ -169,6 +170,8 @@ def check_documents(spark: SparkSession, path: str) -> DataFrame:
     known = objects.select("document", F.col("obj_id").alias("value"))
     dangling = refs.join(known, ["document", "value"], "left_anti").select(
         "document", "class_name", "obj_id", F.lit("reference").alias("rule"), "value")
+    if elsewhere is not None:
+        dangling = dangling.join(elsewhere.select(F.col("obj_id").alias("value")), "value", "left_anti")
     return repeated.unionByName(dangling)
 
 

@@ -168,3 +168,55 @@ HYDRAULISCHER_STRANG = ClassSpec("hydraulischer_strang", "Hydraulischer_Strang",
     ("Name_Nummer", "text", "edge_id"), ("von_Hydr_KnotenRef", "ref", "from_ref"), ("bis_Hydr_KnotenRef", "ref", "to_ref"),
     ("LeitungRef", "ref", "leitung_ref"),
 ], provenance=False)
+
+# Parts of structures (SIA405) by their kind in the register.
+STRUCTURE_PARTS = {kind: ClassSpec(element.lower(), element, TOPIC_SIA405, BASKET_NETWORK, [
+    ("Bezeichnung", "text", "bezeichnung"), ("Bemerkung", "text", "bemerkung"),
+    ("AbwasserbauwerkRef", "ref", "fk_wastewater_structure")]) for kind, element in {
+        "cover": "Deckel", "benching": "Bankett", "access_aid": "Einstiegshilfe",
+        "dryweather_flume": "Trockenwetterrinne", "dryweather_downspout": "Trockenwetterfallrohr"}.items()}
+
+# Media and files of inspections (KEK).
+DATENTRAEGER = ClassSpec("datentraeger", "Datentraeger", TOPIC_KEK, BASKET_KEK, [
+    ("Bezeichnung", "text", "bezeichnung"), ("Art", "text", "art"), ("Bemerkung", "text", "bemerkung"),
+    ("Standort", "text", "location"), ("Pfad", "text", "path")])
+DATEI = ClassSpec("datei", "Datei", TOPIC_KEK, BASKET_KEK, [
+    ("Bezeichnung", "text", "bezeichnung"), ("Art", "text", "art"), ("Klasse", "text", "class"),
+    ("Bemerkung", "text", "bemerkung"), ("Objekt", "text", "objekt"), ("Relativpfad", "text", "path_relative"),
+    ("DatentraegerRef", "ref", "fk_data_media")])
+
+
+def _planning(element: str, *fields: tuple) -> ClassSpec:
+    return ClassSpec(element.lower(), element, TOPIC_DSS, BASKET_DSS, list(fields))
+
+
+_NAME = ("Bezeichnung", "text", "identifier")
+# Drainage-planning classes beyond the network, by their table in the register.
+PLANNING_CLASSES = {
+    "catchment_area": _planning(
+        "Einzugsgebiet", _NAME, ("Flaeche", "text", "surface_area"),
+        ("Abflussbeiwert_RW_Ist", "text", "discharge_coefficient_rw_current"),
+        ("Abflussbeiwert_SW_Ist", "text", "discharge_coefficient_ww_current"), ("Perimeter", "surface", "perimeter_geometry"),
+        ("Abwassernetzelement_RW_IstRef", "ref", "fk_wastewater_networkelement_rw_current"),
+        ("Abwassernetzelement_SW_IstRef", "ref", "fk_wastewater_networkelement_ww_current"),
+        ("Abwassernetzelement_RW_geplantRef", "ref", "fk_wastewater_networkelement_rw_planned"),
+        ("Abwassernetzelement_SW_geplantRef", "ref", "fk_wastewater_networkelement_ww_planned")),
+    "territory": _planning("Planungszone", _NAME, ("Perimeter", "surface", "perimeter")),
+    "water_course_segment": _planning("Gewaesserabschnitt", _NAME),
+    "sector_water_body": _planning("Gewaessersektor", _NAME),
+    "discharge_point": _planning("Einleitstelle", ("Hochwasserkote", "text", "highwater_level"),
+                                 ("GewaessersektorRef", "ref", "fk_sector_water_body")),
+    "measuring_point": _planning(
+        "Messstelle", _NAME, ("Zweck", "text", "purpose"), ("AbwasserbauwerkRef", "ref", "fk_wastewater_structure"),
+        ("AbwasserreinigungsanlageRef", "ref", "fk_waste_water_treatment_plant"),
+        ("GewaesserabschnittRef", "ref", "fk_water_course_segment")),
+    "measuring_device": _planning("Messgeraet", ("Seriennummer", "text", "serial_number"),
+                                  ("MessstelleRef", "ref", "fk_measuring_point")),
+    "measurement_series": _planning("Messreihe", ("Dimension", "text", "dimension"), ("MessstelleRef", "ref", "fk_measuring_point")),
+    "measurement_result": _planning("Messresultat", ("Zeit", "date", "time"), ("Wert", "text", "value"),
+                                    ("MessreiheRef", "ref", "fk_measurement_series"),
+                                    ("MessgeraetRef", "ref", "fk_measuring_device")),
+    "hazard_source": _planning("Gefahrenquelle", _NAME, ("AnschlussobjektRef", "ref", "fk_connection_object")),
+    "accident": _planning("Unfall", ("Bemerkung", "text", "remark"), ("Datum", "date", "date"),
+                          ("GefahrenquelleRef", "ref", "fk_hazard_source")),
+}

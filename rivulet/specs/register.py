@@ -99,7 +99,13 @@ TABLES: dict[str, list[tuple[str, str]]] = {
         ("label_id", "BIGINT"), ("layer", "STRING"), ("obj_id", "STRING"), ("scale", "STRING"), ("label_text", "STRING"),
         ("label_rotation", "DOUBLE"), ("x", "DOUBLE"), ("y", "DOUBLE"),
     ],
-    "water_object": [("id", "BIGINT"), ("table_name", "STRING"), ("subscriber_type", "STRING")],
+    "water_object": [
+        ("id", "BIGINT"), ("table_name", "STRING"), ("fk_pipe", "BIGINT"), ("year", "INT"), ("geometry", GEOMETRY),
+        ("subscriber_type", "STRING"), ("flow_current", "DOUBLE"), ("cause", "STRING"), ("description", "STRING"),
+        ("detection_date", "TIMESTAMP_NTZ"), ("repair_date", "TIMESTAMP_NTZ"), ("underground", "BOOLEAN"),
+        ("model_inf", "STRING"), ("model_sup", "STRING"), ("installation_kind", "STRING"), ("name", "STRING"),
+        ("storage_total", "DOUBLE"), ("networkseparation", "BOOLEAN"), ("geometry_polygon", GEOMETRY),
+    ],
     "transfer_file": [("file_name", "STRING"), ("content", "STRING")],
 }
 
