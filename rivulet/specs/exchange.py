@@ -220,3 +220,11 @@ PLANNING_CLASSES = {
     "accident": _planning("Unfall", ("Bemerkung", "text", "remark"), ("Datum", "date", "date"),
                           ("GefahrenquelleRef", "ref", "fk_hazard_source")),
 }
+
+# Water assets beyond pipes and valves: a point, its kind and year, and what only one class has.
+WATER_ASSETS = [ClassSpec(element.lower(), element, TOPIC_WATER, 1, [
+    ("Art", "text", "art"), ("Name_Nummer", "text", "name"), ("Baujahr", "text", "year"), ("Bemerkung", "text", "description"),
+    ("Hoehe", "text", "height"), ("Fassungsvermoegen", "text", "volume_m3"), ("Geometrie", "coord", "geometry"),
+    ("Umriss", "surface", "outline")], provenance=False) for element in (
+        "Schadenstelle", "Hydrant", "Wasserbehaelter", "Foerderanlage", "Wassergewinnungsanlage", "Anlage", "Hausanschluss",
+        "Spezialbauwerk")]

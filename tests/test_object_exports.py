@@ -7,10 +7,13 @@ import pytest
 
 from helpers import assert_same, data_dir
 from rivulet.plans import object_exports as exports
+from rivulet.plans.multiplicities import VALIDATE_MULTIPLICITIES_SQL, validate_multiplicities
+from rivulet.plans.water_assets import EXPORT_WATER_ASSETS_SQL, export_water_assets
 
 JOBS = {"planning": (exports.export_planning_objects, exports.EXPORT_PLANNING_OBJECTS_SQL),
         "parts": (exports.export_structure_parts, exports.EXPORT_STRUCTURE_PARTS_SQL),
-        "media": (exports.export_inspection_media, exports.EXPORT_INSPECTION_MEDIA_SQL)}
+        "media": (exports.export_inspection_media, exports.EXPORT_INSPECTION_MEDIA_SQL),
+        "assets": (export_water_assets, EXPORT_WATER_ASSETS_SQL)}
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -22,4 +25,11 @@ def test_rows_and_document(spark, name, tmp_path):
     assert spark.read.parquet(f"{out}/{name}_validation").where("rule <> 'unique_tid'").count() == 0
     root = ET.fromstring(b"".join(open(part, "rb").read() for part in sorted(glob.glob(f"{out}/{name}.xtf/*/part-*"))))
     written = {e.get("TID") for basket in root[1] for e in basket}
-    assert {r.obj_id for r in exported.select("obj_id").collect()} <= written
+    if name == "assets":
+        assert len(written) == exported.count()
+    else:
+        assert {r.obj_id for r in exported.select("obj_id").collect()} <= written
+
+
+def test_multiplicities(spark):
+    assert_same(validate_multiplicities(spark, data_dir("odd")), data_dir("odd"), VALIDATE_MULTIPLICITIES_SQL)
