@@ -6,6 +6,8 @@ whole-stage code, so geometry work scales with the table like any other column.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ NATIONAL_Y = (1070000.0, 1300000.0)
 LV03_TO_LV95 = (2000000.0, 1000000.0)
 # Two vertices closer than this (metres, 2D) count as repeated.
 REPEAT_TOLERANCE = 0.002
+# How far straight segments may lie from the arc that they replace (metres).
+ARC_DEVIATION = 0.005
 
 
 def _col(c) -> Column:
@@ -229,48 +233,57 @@ def line_substring(geom, start_fraction, end_fraction) -> Column:
     return let(_col(geom), cut)
 
 
-def arc_to_segments(ring: Column, steps: int = 8) -> Column:
-    """Replace each circular arc (start, marked middle, end) by ``steps`` straight segments.
+def arc_to_segments(ring: Column, deviation: float = ARC_DEVIATION) -> Column:
+    """Replace each circular arc (start, marked middle, end) by straight segments that stay within
+    ``deviation`` of it.
 
-    The circle through the three points gives the centre; the arc is sampled at equal
-    angles from start to end through the middle. Collinear arcs stay straight.
+    The circle through the three points is computed from the arc's start as origin, since national
+    coordinates are too large for their squares to keep millimetres. Its radius and the angle swept
+    give the number of segments. Collinear arcs stay straight.
     """
     n = F.size(ring)
+    two_pi = F.lit(2 * math.pi)
 
     def expand(v: Column, i: Column) -> Column:
         # i is 0-based; an arc middle vertex at i sits between i-1 and i+1.
-        prev = F.element_at(ring, F.greatest(i, F.lit(1)))
-        nxt = F.element_at(ring, F.least(i + F.lit(2), n))
+        start = F.element_at(ring, F.greatest(i, F.lit(1)))
+        end = F.element_at(ring, F.least(i + F.lit(2), n))
         is_mid = F.coalesce(v.getField("arc"), F.lit(False)) & (i > F.lit(0)) & (i < n - F.lit(1))
-        ax, ay = prev.getField("x"), prev.getField("y")
-        bx, by = v.getField("x"), v.getField("y")
-        cx, cy = nxt.getField("x"), nxt.getField("y")
-        d = F.lit(2.0) * (ax * (by - cy) + bx * (cy - ay) + cx * (ay - by))
-        ux = ((ax * ax + ay * ay) * (by - cy) + (bx * bx + by * by) * (cy - ay) + (cx * cx + cy * cy) * (ay - by)) / d
-        uy = ((ax * ax + ay * ay) * (cx - bx) + (bx * bx + by * by) * (ax - cx) + (cx * cx + cy * cy) * (bx - ax)) / d
-        r = F.hypot(ax - ux, ay - uy)
-        t0 = F.atan2(ay - uy, ax - ux)
-        t1 = F.atan2(by - uy, bx - ux)
-        t2 = F.atan2(cy - uy, cx - ux)
-        two_pi = F.lit(2 * 3.141592653589793)
-        # Sweep from start to end that passes the middle point.
-        ccw_mid = F.pmod(t1 - t0, two_pi)
-        ccw_end = F.pmod(t2 - t0, two_pi)
-        sweep = F.when(ccw_mid <= ccw_end, ccw_end).otherwise(ccw_end - two_pi)
-        samples = F.transform(F.sequence(F.lit(1), F.lit(steps - 1)), lambda k: F.struct(
-            (ux + r * F.cos(t0 + sweep * k / F.lit(steps))).alias("x"),
-            (uy + r * F.sin(t0 + sweep * k / F.lit(steps))).alias("y"),
-            v.getField("z").alias("z"), F.lit(False).alias("arc")))
+        x0, y0 = start.getField("x"), start.getField("y")
+        bx, by = v.getField("x") - x0, v.getField("y") - y0
+        cx, cy = end.getField("x") - x0, end.getField("y") - y0
+        d = F.lit(2.0) * (bx * cy - by * cx)
+
+        def on_circle(centre: Column) -> Column:
+            ux, uy = centre.getField("x"), centre.getField("y")
+            r = F.hypot(ux, uy)
+            t0 = F.atan2(-uy, -ux)
+            # Sweep from start to end that passes the middle point.
+            to_mid = F.pmod(F.atan2(by - uy, bx - ux) - t0, two_pi)
+            to_end = F.pmod(F.atan2(cy - uy, cx - ux) - t0, two_pi)
+            sweep = F.when(to_mid <= to_end, to_end).otherwise(to_end - two_pi)
+            # A chord of angle a lies r * (1 - cos(a / 2)) from its arc.
+            step = F.lit(2.0) * F.acos(F.greatest(F.lit(1.0) - F.lit(deviation) / r, F.lit(0.0)))
+            return let(F.greatest(F.ceil(F.abs(sweep) / step).cast("int"), F.lit(2)), lambda steps: F.transform(
+                F.sequence(F.lit(1), steps - F.lit(1)), lambda k: F.struct(
+                    (x0 + ux + r * F.cos(t0 + sweep * k / steps)).alias("x"),
+                    (y0 + uy + r * F.sin(t0 + sweep * k / steps)).alias("y"),
+                    v.getField("z").alias("z"), F.lit(False).alias("arc"))))
+
+        b2, c2 = bx * bx + by * by, cx * cx + cy * cy
+        # A zero divisor only occurs where the arc is left straight.
+        safe = F.when(d == F.lit(0.0), F.lit(1.0)).otherwise(d)
+        centre = F.struct(((cy * b2 - by * c2) / safe).alias("x"), ((bx * c2 - cx * b2) / safe).alias("y"))
         straight = F.array(v.withField("arc", F.lit(False)))
-        return F.when(is_mid & (F.abs(d) > F.lit(1e-12)), samples).otherwise(straight)
+        return F.when(is_mid & (F.abs(d) > F.lit(1e-9)), let(centre, on_circle)).otherwise(straight)
 
     return F.flatten(F.transform(ring, expand))
 
 
-def curve_to_line(geom, steps: int = 8) -> Column:
-    """Approximate every circular arc of every ring by straight segments."""
+def curve_to_line(geom, deviation: float = ARC_DEVIATION) -> Column:
+    """Approximate every circular arc of every ring by straight segments, to within ``deviation``."""
     g = _col(geom)
-    parts = F.transform(g.getField("parts"), lambda part: F.transform(part, lambda ring: arc_to_segments(ring, steps)))
+    parts = F.transform(g.getField("parts"), lambda part: F.transform(part, lambda ring: arc_to_segments(ring, deviation)))
     return F.when(g.isNull(), F.lit(None)).otherwise(g.withField("parts", parts))
 
 

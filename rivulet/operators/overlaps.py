@@ -10,8 +10,10 @@ polygon is listed in a handful of coarse cells instead of thousands of fine ones
 exact test runs on candidate pairs only, as higher-order functions in the JVM:
 
 * two edges cross at a point inside both (not at an end, not collinear), or
-* a vertex, an edge midpoint or the vertex mean of one polygon lies strictly inside
-  the other (this catches containment and identical polygons).
+* a vertex or an edge midpoint of one polygon lies strictly inside the other, or
+* a point just beside an edge lies inside both (this catches identical polygons).
+
+Holes are outside: an enclave that fills one does not overlap the polygon around it.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from pyspark.sql import functions as F
 from rivulet.session import materialize
 
 EPS = 1e-9
+#: How far beside a border points are probed, in metres.
+ASIDE = 1e-3
 
 
 def _closed(ring: Column) -> Column:
@@ -32,10 +36,14 @@ def _closed(ring: Column) -> Column:
     return F.when(same, ring).otherwise(F.concat(ring, F.array(first)))
 
 
-def _edges(ring: Column) -> Column:
-    r = _closed(ring)
-    n = F.size(r) - F.lit(1)
-    return F.zip_with(F.slice(r, 1, n), F.slice(r, 2, n), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+def _edges(part: Column) -> Column:
+    """Edges of all rings of a polygon part, its holes included."""
+    def of_ring(ring: Column) -> Column:
+        r = _closed(ring)
+        n = F.size(r) - F.lit(1)
+        return F.zip_with(F.slice(r, 1, n), F.slice(r, 2, n), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+
+    return F.flatten(F.transform(F.filter(part, lambda ring: F.size(ring) >= F.lit(3)), of_ring))
 
 
 def _orient(p: Column, q: Column, r: Column) -> Column:
@@ -74,34 +82,41 @@ def _strictly_inside(p: Column, edges: Column) -> Column:
     return odd & ~F.exists(edges, lambda e: _on_edge(p, e))
 
 
-def _probe_points(ring: Column, edges: Column) -> Column:
-    mids = F.transform(edges, lambda e: F.struct(
-        ((e.getField("a").getField("x") + e.getField("b").getField("x")) / F.lit(2.0)).alias("x"),
-        ((e.getField("a").getField("y") + e.getField("b").getField("y")) / F.lit(2.0)).alias("y")))
-    n = F.size(ring).cast("double")
-    mean = F.struct((F.aggregate(ring, F.lit(0.0), lambda s, v: s + v.getField("x")) / n).alias("x"),
-                    (F.aggregate(ring, F.lit(0.0), lambda s, v: s + v.getField("y")) / n).alias("y"))
-    verts = F.transform(ring, lambda v: F.struct(v.getField("x").alias("x"), v.getField("y").alias("y")))
-    return F.concat(verts, mids, F.array(mean))
+def _border_points(edges: Column) -> Column:
+    """Start and middle of every edge."""
+    return F.flatten(F.transform(edges, lambda e: F.array(_along(e, 0.0), _along(e, 0.5))))
+
+
+def _along(e: Column, t: float, aside: float = 0.0) -> Column:
+    """The point at ``t`` of an edge, moved ``aside`` from it."""
+    a, b = e.getField("a"), e.getField("b")
+    dx, dy = b.getField("x") - a.getField("x"), b.getField("y") - a.getField("y")
+    far = F.greatest(F.hypot(dx, dy), F.lit(EPS))
+    return F.struct((a.getField("x") + dx * F.lit(t) - dy / far * F.lit(aside)).alias("x"),
+                    (a.getField("y") + dy * F.lit(t) + dx / far * F.lit(aside)).alias("y"))
 
 
-def rings_overlap(ring_a: Column, ring_b: Column) -> Column:
-    """True when the interiors of two simple polygons (outer rings) overlap."""
-    ea, eb = _edges(ring_a), _edges(ring_b)
+def parts_overlap(part_a: Column, part_b: Column) -> Column:
+    """True when the interiors of two polygon parts overlap; what lies in a hole is outside."""
+    ea, eb = _edges(part_a), _edges(part_b)
     crossing = F.exists(ea, lambda e1: F.exists(eb, lambda e2: _cross(e1, e2)))
-    a_in_b = F.exists(_probe_points(ring_a, ea), lambda p: _strictly_inside(p, eb))
-    b_in_a = F.exists(_probe_points(ring_b, eb), lambda p: _strictly_inside(p, ea))
-    return crossing | a_in_b | b_in_a
+    a_in_b = F.exists(_border_points(ea), lambda p: _strictly_inside(p, eb))
+    b_in_a = F.exists(_border_points(eb), lambda p: _strictly_inside(p, ea))
+    # Where borders coincide, a point just beside one tells whether both parts lie on the same side.
+    beside = F.flatten(F.transform(ea, lambda e: F.array(_along(e, 0.5, ASIDE), _along(e, 0.5, -ASIDE))))
+    same_side = F.exists(beside, lambda p: _strictly_inside(p, ea) & _strictly_inside(p, eb))
+    return crossing | a_in_b | b_in_a | same_side
 
 
 def polygon_boxes(df: DataFrame, key: str, geom: str, partition: Sequence[str]) -> DataFrame:
-    """``(partition..., key, part_no, ring, x0, y0, x1, y1)``: outer ring and box of each polygon part."""
+    """``(partition..., key, part_no, part, x0, y0, x1, y1)``: rings and box of each polygon part."""
     parts = df.where(F.col(geom).isNotNull() & (F.col(f"{geom}.kind") == F.lit("polygon"))).select(
         *partition, key, F.posexplode(f"{geom}.parts").alias("part_no", "_part"))
     ring = F.try_element_at("_part", F.lit(1))
-    rows = parts.select(*partition, key, "part_no", ring.alias("ring")).where(F.size("ring") >= F.lit(3))
+    rows = parts.select(*partition, key, "part_no", F.col("_part").alias("part"), ring.alias("ring")).where(
+        F.size("ring") >= F.lit(3))
     xs, ys = F.transform("ring", lambda v: v.getField("x")), F.transform("ring", lambda v: v.getField("y"))
-    return rows.select("*", F.array_min(xs).alias("x0"), F.array_min(ys).alias("y0"),
+    return rows.select(*partition, key, "part_no", "part", F.array_min(xs).alias("x0"), F.array_min(ys).alias("y0"),
                        F.array_max(xs).alias("x1"), F.array_max(ys).alias("y1"))
 
 
@@ -159,13 +174,13 @@ def overlapping_pairs(df: DataFrame, key: str, geom: str, partition: Sequence[st
     pairs = a.join(b, [*partition, "grid", "c"]).where(
         (F.col(f"{key}_a") != F.col(f"{key}_b")) & oriented & (ix0 < ix1) & (iy0 < iy1)
         & (F.floor(ix0 / size).cast("long") == F.col("c.cx")) & (F.floor(iy0 / size).cast("long") == F.col("c.cy")))
-    rings = boxes.select(key, "part_no", "ring")
+    rings = boxes.select(key, "part_no", "part")
     with_rings = (pairs.select(*partition, f"{key}_a", "part_no_a", f"{key}_b", "part_no_b")
                   .join(rings.select(F.col(key).alias(f"{key}_a"), F.col("part_no").alias("part_no_a"),
-                                     F.col("ring").alias("ring_a")), [f"{key}_a", "part_no_a"])
+                                     F.col("part").alias("part_a")), [f"{key}_a", "part_no_a"])
                   .join(rings.select(F.col(key).alias(f"{key}_b"), F.col("part_no").alias("part_no_b"),
-                                     F.col("ring").alias("ring_b")), [f"{key}_b", "part_no_b"]))
-    hits = with_rings.where(rings_overlap(F.col("ring_a"), F.col("ring_b")))
+                                     F.col("part").alias("part_b")), [f"{key}_b", "part_no_b"]))
+    hits = with_rings.where(parts_overlap(F.col("part_a"), F.col("part_b")))
     lo = F.least(f"{key}_a", f"{key}_b")
     hi = F.greatest(f"{key}_a", f"{key}_b")
     return hits.select(*partition, lo.alias(f"{key}_a"), hi.alias(f"{key}_b")).distinct()
@@ -174,8 +189,8 @@ def overlapping_pairs(df: DataFrame, key: str, geom: str, partition: Sequence[st
 def overlapping_pairs_all(df: DataFrame, key: str, geom: str, partition: Sequence[str]) -> DataFrame:
     """The same pairs by testing every pair of a partition (for small inputs and tests only)."""
     boxes = polygon_boxes(df, key, geom, partition)
-    a = boxes.select(*partition, *[F.col(c).alias(f"{c}_a") for c in [key, "ring"]])
-    b = boxes.select(*partition, *[F.col(c).alias(f"{c}_b") for c in [key, "ring"]])
+    a = boxes.select(*partition, *[F.col(c).alias(f"{c}_a") for c in [key, "part"]])
+    b = boxes.select(*partition, *[F.col(c).alias(f"{c}_b") for c in [key, "part"]])
     pairs = a.join(b, list(partition)).where(F.col(f"{key}_a") < F.col(f"{key}_b"))
-    return pairs.where(rings_overlap(F.col("ring_a"), F.col("ring_b"))).select(
+    return pairs.where(parts_overlap(F.col("part_a"), F.col("part_b"))).select(
         *partition, f"{key}_a", f"{key}_b").distinct()

@@ -13,7 +13,7 @@ from rivulet.operators.codes import fits_broadcast
 from rivulet.operators.merge import latest_rows, merge_into, merge_links, preview_changes, reject_orphans
 from rivulet.session import materialize, output_dir
 from rivulet.sources.register import Register
-from rivulet.sources.versioned import publish_version, read_current, write_table
+from rivulet.sources.versioned import publish_version, read_newest, write_table
 
 DAMAGE_COLUMNS = ["obj_id", "fk_examination", "distance", "channel_damage_code", "single_damage_class",
                   "quantification1", "clock_start", "clock_end", "video_counter", "comments", "fk_dataowner",
@@ -54,8 +54,9 @@ def merge_damage_deliveries(spark: SparkSession, register_dir: str, table_dir: s
     """
     reg = Register(spark, register_dir)
     target = table_dir or output_dir(spark, "damage_register")
-    merged = merge_deliveries(read_current(spark, target), reg["damage"])
-    return publish_version(merged, target).select(*DAMAGE_COLUMNS)
+    current, version = read_newest(spark, target)
+    merged = merge_deliveries(current, reg["damage"])
+    return publish_version(merged, target, version).select(*DAMAGE_COLUMNS)
 
 
 MERGE_DAMAGE_DELIVERIES_SQL = f"SELECT {', '.join(DAMAGE_COLUMNS)} FROM ({LATEST_DAMAGE_SQL})"
@@ -124,10 +125,10 @@ def examination_structure_links(spark: SparkSession, register_dir: str, link_dir
     exams = Register(spark, register_dir)["examination"]
     incoming = exams.select(F.col("obj_id").alias("fk_maintenance_event"), "fk_wastewater_structure")
     target = link_dir or output_dir(spark, "maintenance_event_links")
-    current = read_current(spark, target)
+    current, version = read_newest(spark, target)
     if current is None:
         current = spark.createDataFrame([], "fk_maintenance_event STRING, fk_wastewater_structure STRING")
-    return publish_version(merge_links(current, incoming, LINK_COLUMNS), target)
+    return publish_version(merge_links(current, incoming, LINK_COLUMNS), target, version)
 
 
 EXAMINATION_STRUCTURE_LINKS_SQL = """

@@ -245,9 +245,9 @@ def drop_repeated_vertices(spark: SparkSession, register_dir: str) -> DataFrame:
                         G.vertex_count(G.drop_repeated_vertices(g)).cast("int").alias("n_after"))
 
 
-def convert_curves(spark: SparkSession, register_dir: str, steps: int = 8) -> DataFrame:
+def convert_curves(spark: SparkSession, register_dir: str, deviation: float = G.ARC_DEVIATION) -> DataFrame:
     """Reach lines as exchange curves: lines without arcs are retagged as curves, arcs are
-    approximated by ``steps`` straight segments each.
+    approximated by straight segments within ``deviation`` (metres) of them.
 
     ``(obj_id, kind, had_arcs, n_before, n_after, length_before, length_after)``: the
     length before counts arcs as chords, so ``length_after >= length_before`` on arcs.
@@ -255,7 +255,7 @@ def convert_curves(spark: SparkSession, register_dir: str, steps: int = 8) -> Da
     reach = Register(spark, register_dir)["reach"].where(F.col("progression_geometry").isNotNull())
     g = F.col("progression_geometry")
     arcs = G.has_arcs(g)
-    converted = F.when(arcs, G.curve_to_line(g, steps)).otherwise(g.withField("kind", F.lit("compoundcurve")))
+    converted = F.when(arcs, G.curve_to_line(g, deviation)).otherwise(g.withField("kind", F.lit("compoundcurve")))
     return reach.select("obj_id", converted.alias("_c"), arcs.alias("had_arcs"),
                         G.vertex_count(g).cast("int").alias("n_before"), G.length_2d(g).alias("length_before")).select(
         "obj_id", F.col("_c.kind").alias("kind"), "had_arcs", "n_before",

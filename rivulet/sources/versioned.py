@@ -36,10 +36,11 @@ def new_version_name(newest: str = "") -> str:
     return f"v{int(newest[1:].split('-')[0].ljust(23, '0')) + 1}"
 
 
-def publish_version(df: DataFrame, table_dir: str) -> DataFrame:
-    """Write ``df`` as a new version of the table at ``table_dir``, publish it, and read it back."""
+def publish_version(df: DataFrame, table_dir: str, based_on: str | None = "") -> DataFrame:
+    """Write ``df`` as a new version of the table at ``table_dir``, publish it, and read it back.
+    ``based_on`` is the version that ``df`` was made from, as for :func:`replace_tables`."""
     root, _, name = table_dir.rstrip("/").rpartition("/")
-    return replace_tables({name: df}, root)[name]
+    return replace_tables({name: df}, root, {} if based_on == "" else {name: based_on})[name]
 
 
 def published_versions(table_dir: str) -> list[str]:
@@ -49,25 +50,36 @@ def published_versions(table_dir: str) -> list[str]:
     return sorted(info.base_name for info in filesystem.get_file_info(selector))
 
 
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    """The newest published version, or None when nothing is published yet."""
+def read_newest(spark: SparkSession, table_dir: str) -> tuple[DataFrame | None, str | None]:
+    """The newest published version and its name, both None when nothing is published yet."""
     versions = published_versions(table_dir)
     if not versions:
-        return None
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/versions/{versions[-1]}")
+        return None, None
+    return spark.read.parquet(f"{table_dir.rstrip('/')}/versions/{versions[-1]}"), versions[-1]
+
+
+def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The newest published version, or None when nothing is published yet."""
+    return read_newest(spark, table_dir)[0]
 
 
-def replace_tables(tables: dict[str, DataFrame], target_dir: str) -> dict[str, DataFrame]:
+def replace_tables(tables: dict[str, DataFrame], target_dir: str,
+                   based_on: dict[str, str | None] | None = None) -> dict[str, DataFrame]:
     """Full refresh: each target table's current version holds only this run's rows.
 
     All tables are written first and published afterwards, so readers never see a
     mix of this run's and an earlier run's tables for longer than the publishing loop.
     A version that another run publishes meanwhile is not overruled: it may hold rows
     that this run has not read, so this run publishes nothing and raises
-    :class:`VersionConflict`.
+    :class:`VersionConflict`. A run that merges into a table names in ``based_on`` the version that
+    it read (None: there was none), so that one published since then counts as well.
     """
     root = target_dir.rstrip("/")
     before = {name: published_versions(f"{root}/{name}") for name in tables}
+    based_on = based_on or {}
+    stale = [name for name in based_on if (before[name] or [None])[-1] != based_on[name]]
+    if stale:
+        raise VersionConflict(f"{', '.join(stale)} in {root}: a newer version was published; read it and run again")
     version = new_version_name(max((v[-1] for v in before.values() if v), default=""))
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{root}/{name}/versions/{version}")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.plans.inspections import merge_deliveries
-from rivulet.sources.versioned import publish_version, read_current
+from rivulet.sources.versioned import publish_version, read_newest
 from rivulet.specs.register import schema_of
 
 
@@ -27,8 +27,8 @@ def merge_delivery_stream(spark: SparkSession, source_dir: str, table_dir: str,
     deliveries = reader.parquet(source_dir)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_deliveries(read_current(batch.sparkSession, table_dir), batch)
-        publish_version(merged, table_dir)
+        current, version = read_newest(batch.sparkSession, table_dir)
+        publish_version(merge_deliveries(current, batch), table_dir, version)
 
     writer = deliveries.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
