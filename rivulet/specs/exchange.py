@@ -175,6 +175,8 @@ STRUCTURE_PARTS = {kind: ClassSpec(element.lower(), element, TOPIC_SIA405, BASKE
     ("AbwasserbauwerkRef", "ref", "fk_wastewater_structure")]) for kind, element in {
         "cover": "Deckel", "benching": "Bankett", "access_aid": "Einstiegshilfe",
         "dryweather_flume": "Trockenwetterrinne", "dryweather_downspout": "Trockenwetterfallrohr"}.items()}
+# The same parts in the drainage-planning transfer.
+DSS_PARTS = {kind: _in_topic(spec, TOPIC_DSS, BASKET_DSS) for kind, spec in STRUCTURE_PARTS.items()}
 
 # Media and files of inspections (KEK).
 DATENTRAEGER = ClassSpec("datentraeger", "Datentraeger", TOPIC_KEK, BASKET_KEK, [
