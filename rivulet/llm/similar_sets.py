@@ -11,7 +11,7 @@ all pairs of a list:
   comparison for each of them;
 * for the rest of a list, the sizes of the overlaps with the common leader bound the overlap
   of two sets, and only pairs that can still be similar are compared: first each set with its
-  likeliest partner in another group, again as long as that joins groups, then all that is left.
+  likeliest partner in another group, then with more and more of them, until none is left.
 
 Before texts are moved for a comparison, the parities of both sets' shingles over a few bits
 bound their overlap from above, which rules out most sets that are not similar.
@@ -40,6 +40,9 @@ COUNTERS = 1 << 18
 #: parities then, several times the size of all texts, so only a part of them is shuffled at once.
 LIST_PARTS = 6
 
+#: How many times more partners each round proposes for a set than the round before.
+PARTNER_GROWTH = 4
+
 
 def shingle_frequencies(texts: DataFrame, k: int) -> np.ndarray:
     """Frequency of every shingle of all texts, summed in :data:`COUNTERS` counters."""
@@ -158,12 +161,12 @@ def lead_blocks(percent: int):
     return lead
 
 
-def open_pairs(percent: int, every: bool):
-    """Pairs ``a``, ``b`` of a list that no link joins yet and that can still be similar: all of
-    them, or only the likeliest partner of each set. Lists with such pairs are named as ``token``
-    in rows of their own."""
+def open_pairs(percent: int, partners: int):
+    """Pairs ``a``, ``b`` of a list that no link joins yet and that can still be similar: for each
+    set the likeliest ``partners``. Lists in which a set has more of them are named as ``token`` in
+    rows of their own."""
 
-    def pairs_of(size, place, member, leader, at_least, at_most, component, parity) -> Iterator[tuple[int, int]]:
+    def pairs_of(size, place, member, leader, at_least, at_most, component, parity) -> Iterator[tuple[int | None, int]]:
         folded: dict[int, np.ndarray] = {}
         for i in range(len(size) - 1):
             last = int(np.searchsorted(size * percent, 100 * size[i], "right"))
@@ -185,7 +188,10 @@ def open_pairs(percent: int, every: bool):
             hit = (size[i] + size[j] - apart) // 2 >= least
             if hit.any():
                 j, apart = j[hit], apart[hit]
-                yield from ((member[i], x) for x in (member[j] if every else member[j[[apart.argmin()]]]))
+                if len(j) > partners:
+                    j = j[np.argpartition(apart, partners - 1)[:partners]]
+                    yield None, member[i]
+                yield from ((member[i], x) for x in member[j])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["token", "size", "place", "set", "leader", "at_least", "at_most", "component", "parity"]
@@ -193,9 +199,8 @@ def open_pairs(percent: int, every: bool):
             start = np.flatnonzero(np.concatenate(([True], lists[0][1:] != lists[0][:-1])))
             found: set[tuple[int | None, int | None, int | None]] = set()
             for s, e in zip(start, np.append(start[1:], len(lists[0]))):
-                own = {(None, min(p), max(p)) for p in pairs_of(*(x[s:e] for x in lists[1:]))}
-                if own:
-                    found |= own | {(lists[0][s], None, None)}
+                found |= {(lists[0][s], None, None) if a is None else (None, min(a, b), max(a, b))
+                          for a, b in pairs_of(*(x[s:e] for x in lists[1:]))}
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], names=["token", "a", "b"])
 
@@ -290,12 +295,10 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     work.drop("led-texts")
     joined = connected_components(compared.where(similar).select("a", "b"))
 
-    step = 0
+    step, partners = 0, 1
     known = led.join(compared, ["a", "b"], "left").select(
         F.col("a").alias("set"), F.col("b").alias("leader"), F.coalesce("overlap", F.lit(0)).alias("at_least"),
         F.coalesce("overlap", "at_most").alias("at_most"))
-    # Lists that hold no more pairs than there are sets are searched for all of them at once.
-    n_sets, every = sets.count(), False
     while True:
         placed = entries.join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn(
             "component", F.coalesce("component", "set"))
@@ -309,7 +312,7 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         parts = 1 if step > 1 else LIST_PARTS
         still_open = reduce(DataFrame.unionByName, [
             work.stored(related.where(F.pmod("token", F.lit(parts)) == part).repartition("token").sortWithinPartitions(
-                "token", "size", "set").mapInArrow(open_pairs(percent, every), "token long, a long, b long"),
+                "token", "size", "set").mapInArrow(open_pairs(percent, partners), "token long, a long, b long"),
                 f"open-{step}-{part}") for part in range(parts)])
         pairs = still_open.where("a IS NOT NULL").select("a", "b").distinct()
         pairs = work.stored(pairs.join(compared, ["a", "b"], "left_anti"), f"pairs-{step}")
@@ -318,18 +321,15 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
             work.drop(f"texts-{step}")
             compared = compared.unionByName(more)
             links = more.where(similar).select("a", "b")
-            joins = not links.isEmpty()
-            if joins:
+            if not links.isEmpty():
                 joined = connected_components(links.unionByName(
                     joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
-        if every or still_open.isEmpty():
+        unfinished = still_open.where("token IS NOT NULL").select("token")
+        if unfinished.isEmpty():
             break
-        # Links only join groups, so a list without an open pair never has one again.
-        entries = work.stored(entries.join(still_open.where("token IS NOT NULL").select("token"), "token", "left_semi"),
-                              f"entries-{step}")
-        left = entries.groupBy("token").agg(F.count(F.lit(1)).alias("n")).agg(
-            F.sum(F.col("n") * (F.col("n") - 1) / 2)).first()[0] or 0
-        every = pairs.isEmpty() or not joins or left <= n_sets
+        # Links only join groups, so a list whose open pairs are all compared never has one again.
+        entries = work.stored(entries.join(unfinished, "token", "left_semi"), f"entries-{step}")
+        partners *= PARTNER_GROWTH
         work.drop(f"pairs-{step}", *(f"open-{step}-{part}" for part in range(parts)),
                   f"entries-{step - 1}" if step > 1 else "entries")
     grouped = members.join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn(
