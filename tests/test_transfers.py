@@ -178,3 +178,27 @@ def test_models_of_delivered_files(spark):
     assert {r.file_name: r.model for r in xtf.detect_text_model(table).collect()} == {n: m for n, (_, m) in files.items()}
     assert transfers.detect_delivered_models(spark, data_dir("sf0.001")).count() == spark.read.parquet(
         f"{data_dir('sf0.001')}/transfer_file.parquet").count()
+
+
+def made_up_objects(spark, n):
+    """Lines of made-up objects in two baskets; ids hold characters that XML escapes."""
+    tid = F.concat(F.lit('a&"b'), F.format_string("%05d", F.col("id")))
+    topic = F.when(F.col("id") % 2 == 0, "M.Even").otherwise("M.Odd")
+    tag = F.concat(topic, F.lit(".Thing"))
+    return spark.range(n).select(topic.alias("topic"), F.concat(F.lit("b&"), topic).alias("bid"), tag.alias("class_tag"), tid.alias("tid"),
+                                 F.concat(F.lit("<"), tag, F.lit(' TID="'), xtf.xml_text(tid), F.lit('"><NextRef REF="'), xtf.xml_text(tid),
+                                          F.lit('"/><Name>x &lt; y</Name></'), tag, F.lit(">")).alias("line"))
+
+
+def test_parts_of_a_document_are_read_by_many_tasks(spark):
+    path = xtf.write_transfer(made_up_objects(spark, 2000), tempfile.mkdtemp(prefix="parts-") + "/m.xtf", [("M", "1", "x")], 8)
+    read = xtf.read_objects(spark, path)
+    assert read.select(F.spark_partition_id()).distinct().count() > 1
+    got = sorted((r.bid, r.topic, r.class_tag, r.tid) for r in read.collect())
+    assert got == sorted((r.bid, r.topic, r.class_tag, r.tid) for r in made_up_objects(spark, 2000).collect())
+    # Made up for the test: a broken object in a last part, and no end of the document.
+    parts = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+    with open(f"{path}/{parts[-1]}", "w", encoding="utf-8") as fh:
+        fh.write('<M.Odd.Thing TID="z">a & b</M.Odd.Thing>\n')
+    broken = xtf.read_objects(spark, path).where(F.col("class_tag") == xtf.MALFORMED).collect()
+    assert [(r.topic, os.path.basename(r.file)) for r in broken] == [("M.Odd", "m.xtf")]
