@@ -202,3 +202,24 @@ def test_parts_of_a_document_are_read_by_many_tasks(spark):
         fh.write('<M.Odd.Thing TID="z">a & b</M.Odd.Thing>\n')
     broken = xtf.read_objects(spark, path).where(F.col("class_tag") == xtf.MALFORMED).collect()
     assert [(r.topic, os.path.basename(r.file)) for r in broken] == [("M.Odd", "m.xtf")]
+
+
+def scans(df, kind):
+    return df._jdf.queryExecution().optimizedPlan().toString().count(f" {kind}\n")
+
+
+def test_imports_read_parts_as_lines(spark):
+    from rivulet.sources.transfer_classes import read_class
+    from rivulet.specs import exchange as X
+
+    org = X.ORGANISATION
+    line = f'<{org.tag} TID="t&amp;1"><OBJ_ID>o1</OBJ_ID><Bezeichnung>A &amp; B</Bezeichnung></{org.tag}>'
+    broken = f'<{org.tag} TID="t2"><OBJ_ID>o2</OBJ_ID><Bezeichnung>A & B</Bezeichnung></{org.tag}>'  # made up for the test
+    objects = spark.createDataFrame([(org.topic, "b", org.tag, "t&1", line), (org.topic, "b", org.tag, "t2", broken)],
+                                    "topic string, bid string, class_tag string, tid string, line string")
+    path = xtf.write_transfer(objects, tempfile.mkdtemp(prefix="lines-") + "/o.xtf", [("M", "1", "x")], 2)
+    rows = read_class(spark, path, org, {})
+    assert scans(rows, "text") == 1
+    found = rows.collect()
+    assert [(r.t_ili_tid, r.obj_id, r.identifier) for r in found if r.malformed is None] == [("t&1", "o1", "A & B")]
+    assert len(found) == 2
