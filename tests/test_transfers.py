@@ -223,3 +223,11 @@ def test_imports_read_parts_as_lines(spark):
     found = rows.collect()
     assert [(r.t_ili_tid, r.obj_id, r.identifier) for r in found if r.malformed is None] == [("t&1", "o1", "A & B")]
     assert len(found) == 2
+
+
+def test_written_documents_are_checked_in_one_read(spark):
+    from rivulet.specs import exchange as X
+
+    path = xtf.write_transfer(made_up_objects(spark, 20), tempfile.mkdtemp(prefix="once-") + "/m.xtf", [("M", "1", "x")], 2)
+    refs = sewer_export._object_refs(spark, path, X.KEK_CLASSES)
+    assert (scans(refs, "text"), scans(refs, "xml")) == (1, 0)
