@@ -11,6 +11,7 @@ Reading: each object becomes a row ``(file, bid, topic, class_tag, tid, xml)``,
 from __future__ import annotations
 
 import io
+import math
 import re
 import xml.etree.ElementTree as ET
 from collections.abc import Iterator, Sequence
@@ -33,6 +34,8 @@ OBJECT_SCHEMA = "file STRING, bid STRING, topic STRING, class_tag STRING, tid ST
 HEADER_SCHEMA = "file STRING, models ARRAY<STRING>"
 # Class of the row that stands for the unreadable rest of a file; its ``xml`` is the parser's message.
 MALFORMED = "malformed"
+# Text that a part of a written document holds at most, about: what one task sorts, writes and reads.
+PART_BYTES = 64 * 2**20
 _REFERENCES = [("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("\r", "&#xD;"), ("\n", "&#xA;"), ("\t", "&#x9;")]
 
 
@@ -138,11 +141,14 @@ def write_transfer(objects: DataFrame, path: str, models: Sequence[tuple[str, st
 
     The part files under ``path``, joined in the order of their names, are the document: a header,
     the baskets with their objects by class and transfer id, a footer. A basket may run across
-    parts, so any number of tasks writes one document. With a column ``document``, each of its
+    parts, so any number of tasks writes one document: ``n_files`` or, if their text is long, as many
+    as keep each part near :data:`PART_BYTES`. ``objects`` are read several times. With a column ``document``, each of its
     values gets a document of its own under ``path/document=<value>``, in parts as well if it is
     large; all of them are written by one job.
     """
     documents = "document" in objects.columns
+    size = objects.agg(F.sum(F.octet_length("line").cast("bigint"))).first()[0] or 0
+    n_files = max(n_files, math.ceil(size / PART_BYTES))
     obj = objects.select(
         F.col("document") if documents else F.lit("").alias("document"), F.lit(1).alias("section"), "bid",
         F.lit(1).alias("sub"), "class_tag", "tid", "line", "topic")

@@ -231,3 +231,10 @@ def test_written_documents_are_checked_in_one_read(spark):
     path = xtf.write_transfer(made_up_objects(spark, 20), tempfile.mkdtemp(prefix="once-") + "/m.xtf", [("M", "1", "x")], 2)
     refs = sewer_export._object_refs(spark, path, X.KEK_CLASSES)
     assert (scans(refs, "text"), scans(refs, "xml")) == (1, 0)
+
+
+def test_long_documents_have_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(xtf, "PART_BYTES", 10_000)
+    path = xtf.write_transfer(made_up_objects(spark, 2000), tempfile.mkdtemp(prefix="long-") + "/m.xtf", [("M", "1", "x")], 2)
+    sizes = [os.path.getsize(f"{path}/{f}") for f in os.listdir(path) if f.startswith("part-")]
+    assert len(sizes) > 10 and max(sizes) < 30_000
