@@ -3,6 +3,8 @@ water export with and without the hydraulic graph."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -245,6 +247,10 @@ def drop_repeated_vertices(spark: SparkSession, register_dir: str) -> DataFrame:
                         G.vertex_count(G.drop_repeated_vertices(g)).cast("int").alias("n_after"))
 
 
+# Reach lines that one task converts, about.
+LINES_PER_TASK = 50_000
+
+
 def convert_curves(spark: SparkSession, register_dir: str, deviation: float = G.ARC_DEVIATION) -> DataFrame:
     """Reach lines as exchange curves: lines without arcs are retagged as curves, arcs are
     approximated by straight segments within ``deviation`` (metres) of them.
@@ -253,6 +259,9 @@ def convert_curves(spark: SparkSession, register_dir: str, deviation: float = G.
     length before counts arcs as chords, so ``length_after >= length_before`` on arcs.
     """
     reach = Register(spark, register_dir)["reach"].where(F.col("progression_geometry").isNotNull())
+    # Lines take little space and much work, so they are spread by their number, not by file size.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions", "8")), math.ceil(reach.count() / LINES_PER_TASK))
+    reach = reach.select("obj_id", "progression_geometry").repartition(tasks, "obj_id")
     g = F.col("progression_geometry")
     arcs = G.has_arcs(g)
     converted = F.when(arcs, G.curve_to_line(g, deviation)).otherwise(g.withField("kind", F.lit("compoundcurve")))

@@ -268,3 +268,19 @@ def test_positions_are_gapless_with_other_columns(spark):
     rows = spark.range(200_000).select(F.xxhash64("id").alias("key"), F.sha2(F.col("id").cast("string"), 256).alias("other"))
     got = row_positions(rows, [F.col("key")]).agg(F.countDistinct("position"), F.min("position"), F.max("position")).first()
     assert tuple(got) == (200_000, 1, 200_000)
+
+
+def test_curves_are_converted_by_as_many_tasks_as_their_number_asks_for(spark, monkeypatch):
+    import tempfile
+
+    from rivulet.plans import water
+
+    folder = tempfile.mkdtemp(prefix="curves-")
+    line = ("linestring", 2056, [[[(0.0, 0.0, None, False), (3.0, 4.0, None, False)]]])
+    rows = spark.createDataFrame([(f"r{i}", line) for i in range(40)], "obj_id string, progression_geometry "
+                                 "struct<kind:string,srid:int,parts:array<array<array<struct<x:double,y:double,z:double,arc:boolean>>>>>")
+    rows.coalesce(1).write.parquet(f"{folder}/reach.parquet")
+    monkeypatch.setattr(water, "LINES_PER_TASK", 2)
+    converted = water.convert_curves(spark, folder)
+    assert converted.rdd.getNumPartitions() == 20
+    assert {(r.kind, r.length_after) for r in converted.collect()} == {("compoundcurve", 5.0)} and converted.count() == 40
