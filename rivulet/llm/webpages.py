@@ -1,9 +1,10 @@
 """Main text of web pages: what a page's neighbour also says is not its own text.
 
-A page is cut into lines, one for each block of its layout. Elements that name their purpose need
-no comparison: navigation, adverts, forms, comments and the like go, and a marked article is the
-page's main text. The lines of a page without one are aligned, by longest common subsequence, with
-those of the pages next to it in the order of URL paths on its host, and shared lines are deleted.
+A page is cut into lines, one for each block of its layout. The lines of every page are aligned, by
+longest common subsequence, with those of the pages next to it in the order of URL paths on its host,
+and what they share is deleted. The page's markup corrects this: elements that name another purpose,
+such as navigation, adverts, forms and comments, go even if no other page has them, and a marked
+article is deleted as a whole or not at all, since its text may quote what another page says too.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import html
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,11 +78,15 @@ def after_raw(page: str, name: str, at: int) -> int:
     return found.end() if found else len(page)
 
 
-def page_lines(page: str) -> tuple[list[str], bool]:
-    """The lines of a page that may be main text, and whether they are those of a marked article."""
+def page_articles(page: str) -> tuple[list[str], list[int]]:
+    """The lines of a page that may be main text, and how many of them each marked article holds.
+
+    Without a marked article these are all such lines, and there are no numbers."""
     lines: dict[bool, list[str]] = {True: [], False: []}
+    sizes: list[int] = []
     text: list[str] = []
     articles = 0                       # articles that hold the current place
+    seen = 0                           # lines of the articles before it
     aside, depth, inner = "", 0, 0     # name of the aside that holds it, elements of that name, articles in it
     at = 0
 
@@ -126,17 +132,28 @@ def page_lines(page: str) -> tuple[list[str], bool]:
                 aside, depth, inner = name, 1, 0
             elif name in ARTICLE:
                 articles = max(articles + (-1 if closing else 1), 0)
+        if not articles and len(lines[True]) > seen:
+            sizes.append(len(lines[True]) - seen)
+            seen = len(lines[True])
     if not depth:
         finish()
-    return (lines[True], True) if lines[True] else (lines[False], False)
+    if len(lines[True]) > seen:
+        sizes.append(len(lines[True]) - seen)
+    return lines[bool(sizes)], sizes
+
+
+def page_lines(page: str) -> tuple[list[str], bool]:
+    """The lines of a page that may be main text, and whether they are those of marked articles."""
+    lines, articles = page_articles(page)
+    return lines, bool(articles)
 
 
 def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        found = [page_lines(page or "") for page in batch.column("html").to_pylist()]
+        found = [page_articles(page or "") for page in batch.column("html").to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(c) for c in ("at", "page_id", "url")), pa.array([lines for lines, _ in found], pa.list_(pa.string())),
-             pa.array([marked for _, marked in found])], ["at", "page_id", "url", "lines", "marked"])
+             pa.array([articles for _, articles in found], pa.list_(pa.int32()))], ["at", "page_id", "url", "lines", "articles"])
 
 
 def shared_lines(a: list, b: list) -> list[int]:
@@ -162,17 +179,26 @@ def shared_lines(a: list, b: list) -> list[int]:
     return found[::-1]
 
 
+def shared_articles(articles: list[int], shared: set[int]) -> set[int]:
+    """Places of the articles that have no line of their own, if another one has: lists of other
+    stories are often marked as articles too."""
+    ends = list(accumulate(articles))
+    places = [set(range(end - size, end)) for size, end in zip(articles, ends)]
+    without = [article for article in places if article <= shared]
+    return set().union(*without) if len(without) < len(places) else set()
+
+
 def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every page the places of lines that it shares with a neighbour of another text."""
+    """For every page the places of lines that go, since a neighbour of another text has them too."""
     for batch in batches:
         out = []
-        for lines, *others in zip(*(batch.column(c).to_pylist() for c in ("hashes", "before", "after"))):
+        for articles, lines, *others in zip(*(batch.column(c).to_pylist() for c in ("articles", "hashes", "before", "after"))):
             shared: set[int] = set()
             for other in others:
                 common = shared_lines(lines, other or [])
                 if len(common) < SAME_TEXT * (len(lines) + len(other or []) - len(common)):
                     shared.update(common)
-            out.append(sorted(shared))
+            out.append(sorted(shared_articles(articles, shared) if articles else shared))
         yield pa.RecordBatch.from_arrays([batch.column("at"), pa.array(out, pa.list_(pa.int32()))], ["at", "shared"])
 
 
@@ -183,18 +209,21 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 
 def shared_with_neighbours(pages: DataFrame) -> DataFrame:
-    """``at`` and the places ``shared`` of lines that the page before or after it on its host has too.
+    """``at`` and the places ``shared`` of lines that go, since the page before or after it on its host has them too.
 
-    Only hashes of lines are compared. Pages are numbered in the order of host and path over all
+    Only hashes of lines are compared, of pages with marked articles and of those without one apart:
+    they are built from different templates. Pages are numbered in the order of host and path over all
     tasks and meet their neighbours by number, so a host with very many pages is no single group.
     """
     host, path = url_parts(F.col("url"))
-    lines = pages.select("at", host.alias("host"), path.alias("path"), F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"))
-    placed = row_positions(lines, [F.col("host"), F.col("path"), F.col("at")], name="place").select("at", "host", "place", "hashes")
-    before, after = (placed.select("host", (F.col("place") + step).alias("place"), F.col("hashes").alias(name))
+    lines = pages.select("at", (F.size("articles") > 0).alias("marked"), host.alias("host"), path.alias("path"), "articles",
+                         F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"))
+    placed = row_positions(lines, [F.col(c) for c in ("marked", "host", "path", "at")], name="place").drop("path")
+    before, after = (placed.select("marked", "host", (F.col("place") + step).alias("place"), F.col("hashes").alias(name))
                      for name, step in (("before", 1), ("after", -1)))
-    return placed.join(before, ["host", "place"], "left").join(after, ["host", "place"], "left").select(
-        "at", "hashes", "before", "after").mapInArrow(compare_neighbours, "at bigint, shared array<int>")
+    keys = ["marked", "host", "place"]
+    return placed.join(before, keys, "left").join(after, keys, "left").select(
+        "at", "articles", "hashes", "before", "after").mapInArrow(compare_neighbours, "at bigint, shared array<int>")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -208,11 +237,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
     work = Workspace(pages.sparkSession, "page-text")
     kind = pages.schema["page_id"].dataType.simpleString()
     read = work.stored(pages.select(F.monotonically_increasing_id().alias("at"), "page_id", "url", "html").mapInArrow(
-        read_pages, f"at bigint, page_id {kind}, url string, lines array<string>, marked boolean"), "lines")
-    unmarked = read.where("NOT marked AND size(lines) > 0")
-    own = unmarked.join(shared_with_neighbours(unmarked), "at").select("page_id", "url", F.filter(
-        "lines", lambda line, i: ~F.array_contains("shared", i)).alias("lines"))
-    return read.where("marked OR size(lines) = 0").select("page_id", "url", "lines").unionByName(own)
+        read_pages, f"at bigint, page_id {kind}, url string, lines array<string>, articles array<int>"), "lines")
+    # Most pages with a marked article lose nothing: only the others' places meet the texts again.
+    shared = work.stored(shared_with_neighbours(read.where("size(lines) > 0")).where("size(shared) > 0"), "shared")
+    own = F.filter("lines", lambda line, i: ~F.array_contains("shared", i))
+    return read.join(shared, "at", "left").select("page_id", "url", F.when(F.col("shared").isNull(), F.col("lines")).otherwise(own).alias("lines"))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -56,3 +56,14 @@ def test_lines_shared_with_neighbours_go(spark):
              (203, "http://alone.example/", ["Menu"]), (None, "http://null.example", ["x"]), (200, None, [])]
     assert got == sorted(want, key=str)
     assert extract_text(pages.limit(0)).count() == 0
+
+
+def test_articles_without_a_line_of_their_own_go(spark):
+    # Stories made up for the test; each page also lists others as articles, which nothing but its neighbours tells apart.
+    def page(i):
+        return f"<article><h2>Most read</h2><p>Rain ahead</article><article><h1>Story {i}</h1><p>As we said.</article><article>Rain ahead</article>"
+
+    rows = [(i, f"https://news.example/{i:03d}", page(i)) for i in range(20)]
+    rows += [(100 + i, f"https://short.example/{i}", f"<main>Closed today.{'<p>Open again.' * i}</main>") for i in range(3)]
+    got = {r.page_id: r.lines for r in extract_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got == {i: [f"Story {i}", "As we said."] for i in range(20)} | {100 + i: ["Closed today."] + ["Open again."] * i for i in range(3)}
