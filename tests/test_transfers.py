@@ -39,6 +39,12 @@ def test_kek_round_trip_and_second_import_changes_nothing(spark):
         assert again[t].exceptAll(published[t]).count() == 0
 
 
+def test_catalogue_of_an_export_reads_no_text_of_its_lines(spark):
+    catalogue = sewer_export.export_kek(spark, data_dir("sf0.001"), out_dir=f"{tempfile.mkdtemp(prefix='lines-')}/export")
+    plan = catalogue._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<bid:string,class_tag:string,tid:string>" in plan
+
+
 # A made-up transfer: one organisation named as its own data owner and provider.
 SELF_REFERENCING = """<?xml version="1.0" encoding="UTF-8"?>
 <TRANSFER xmlns="http://www.interlis.ch/INTERLIS2.3">
