@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import selection as S
 from rivulet.plans import sewer_export, subset
+from rivulet.session import materialize
 from rivulet.sources.register import Register
 
 
@@ -45,7 +46,7 @@ def select_attachments(spark: SparkSession, register_dir: str) -> DataFrame:
     """``(obj_id, object, object_class)`` of the files that name an inspection or a current damage
     of the selection's KEK export."""
     reg = Register(spark, register_dir)
-    network = sewer_export.network_dataset(reg, subset.elements(reg))
+    network = sewer_export.network_dataset(reg, materialize(subset.elements(reg)))
     exported = sewer_export.inspection_dataset(reg, network, True, None)
     keys = exported["untersuchung"].select("obj_id", F.lit("untersuchung").alias("object_class")).union(
         exported["kanalschaden"].select("obj_id", F.lit("kanalschaden")))

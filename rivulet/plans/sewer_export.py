@@ -39,7 +39,8 @@ def network_dataset(reg: Register, elements: DataFrame | None = None) -> dict[st
     if elements is not None:
         node = node.join(elements.select("obj_id"), "obj_id", "left_semi")
         reach = reach.join(elements.select("obj_id"), "obj_id", "left_semi")
-        owners = S.structures_of_elements(elements, reg["ww_node"], reg["reach"], structure)
+        # Channels, manholes and inspections all follow from the structures: they are found once.
+        owners = materialize(S.structures_of_elements(elements, reg["ww_node"], reg["reach"], structure))
         structure = structure.join(owners, "obj_id", "left_semi")
         point = point.join(S.reach_points_of_reaches(reach, point), "obj_id", "left_semi")
     return {
