@@ -51,3 +51,13 @@ def test_references_of_all_classes_are_looked_up_together(spark, monkeypatch):
         "organisation": {("o1",)}, "kanal": {("k1", "o1", None), ("k2", None, None)}, "normschacht": {("m1", "o1", "o1")},
         "haltungspunkt": {("p1", "h1"), ("p2", None)}, "abwasserknoten": {("n1", "m1"), ("n2", None)},
         "haltung": {("h1", "k1", "p1", None)}}
+
+
+def test_objects_of_one_owner_are_not_joined_in_one_task(spark, no_size_estimates):
+    resolved = spark.createDataFrame([("City", "o1", False), ("New", "o2", True)], "name string, obj_id string, created boolean")
+    objects = spark.createDataFrame([("a", "City", "New"), ("b", "City", None), ("c", "unknown", " City ")],
+                                    "tid string, datenherr string, datenlieferant string")
+    found = sewer_import._resolve_provenance(objects, resolved)
+    assert joins_by_key(found) == 0
+    assert {(r.tid, r.fk_dataowner, r.fk_provider) for r in found.collect()} == {
+        ("a", "o1", "o2"), ("b", "o1", None), ("c", None, "o1")}
