@@ -61,3 +61,20 @@ def test_objects_of_one_owner_are_not_joined_in_one_task(spark, no_size_estimate
     assert joins_by_key(found) == 0
     assert {(r.tid, r.fk_dataowner, r.fk_provider) for r in found.collect()} == {
         ("a", "o1", "o2"), ("b", "o1", None), ("c", None, "o1")}
+
+
+def test_references_to_one_target_are_not_joined_in_one_task(spark, no_size_estimates):
+    ref = "refs array<struct<reference:string,element:string,value:string,classes:array<string>>>"
+    objects = spark.createDataFrame(
+        [("all", "reach", "r1", [("owner", "O", "o1", ["org"]), ("node", "N", "o1", ["node"])]),
+         ("all", "reach", "r2", [("owner", "O", "o1", ["org"]), ("node", "N", None, ["node"])]),
+         ("all", "reach", "r3", [("owner", "O", "gone", ["org"]), ("node", "N", "n1", ["node", "org"])]),
+         ("other", "reach", "r4", [("owner", "O", "o1", ["org"]), ("node", "N", "n1", [])])],
+        f"document string, exchange_class string, obj_id string, {ref}")
+    held = spark.createDataFrame([("all", "org", "o1"), ("all", "org", "o1"), ("all", "node", "n1"), ("other", "node", "n1")],
+                                 "document string, exchange_class string, obj_id string")
+    found = resolve_references(objects, held)
+    assert joins_by_key(found) == 0
+    assert {(r.obj_id, r.reference, r.value, r.target) for r in found.collect()} == {
+        ("r1", "owner", "o1", "o1"), ("r1", "node", "o1", None), ("r2", "owner", "o1", "o1"), ("r2", "node", None, None),
+        ("r3", "owner", "gone", None), ("r3", "node", "n1", "n1"), ("r4", "owner", "o1", None), ("r4", "node", "n1", None)}
