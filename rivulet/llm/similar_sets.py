@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from rivulet.llm import passages as ps
 from rivulet.llm import textblocks as tb
 from rivulet.llm.workspace import Workspace
+from rivulet.operators.codes import bounded_broadcast
 from rivulet.operators.components import connected_components
 
 #: Counters of the shingle frequencies (a shingle shares one with others; only the order of
@@ -38,7 +39,7 @@ COUNTERS = 1 << 18
 
 #: Parts in which lists are searched for the first time. Each entry of a list carries its set's
 #: parities then, several times the size of all texts, so only a part of them is shuffled at once.
-LIST_PARTS = 6
+LIST_PARTS = 4
 
 #: How many times more partners each round proposes for a set than the round before.
 PARTNER_GROWTH = 4
@@ -227,11 +228,11 @@ def bounded_overlaps(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFra
 
 
 def set_texts(work: Workspace, texts: DataFrame, sets: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
-    """One text for each set of the pairs. Where the texts are is stored first, so Spark knows how
-    few they are and shuffles all texts only if they are many."""
+    """One text for each set of the pairs. Where the texts are is stored first, and brought to the
+    texts; all texts are shuffled only if too many are wanted for that."""
     wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
     places = work.stored(sets.join(wanted, "set").select("set", "doc", "version"), f"{name}-places")
-    return work.stored(texts.join(places, ["doc", "version"]).select("set", "text"), name)
+    return work.stored(texts.join(bounded_broadcast(places), ["doc", "version"]).select("set", "text"), name)
 
 
 def overlaps(pairs: DataFrame, texts: DataFrame, k: int) -> DataFrame:
@@ -295,25 +296,28 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     work.drop("led-texts")
     joined = connected_components(compared.where(similar).select("a", "b"))
 
-    step, partners = 0, 1
     known = led.join(compared, ["a", "b"], "left").select(
         F.col("a").alias("set"), F.col("b").alias("leader"), F.coalesce("overlap", F.lit(0)).alias("at_least"),
         F.coalesce("overlap", "at_most").alias("at_most"))
+    lists = work.stored(entries.join(known, ["set", "leader"], "left").select(
+        "token", "size", "place", "set", "leader", F.coalesce("at_least", "size").alias("at_least"),
+        F.coalesce("at_most", "size").alias("at_most")), "lists-0")
+    work.drop("entries", "led")
+    step, partners = 0, 1
     while True:
-        placed = entries.join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn(
+        step += 1
+        placed = lists.join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn(
             "component", F.coalesce("component", "set"))
         unjoined = placed.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where(
             "x <> y").select("token")
-        related = (placed.join(unjoined, "token", "left_semi").join(known, ["set", "leader"], "left")
-                   .join(sets.select("set", "parity"), "set")
-                   .select("token", "size", "place", "set", "leader", F.coalesce("at_least", "size").alias("at_least"),
-                           F.coalesce("at_most", "size").alias("at_most"), "component", "parity"))
-        step += 1
+        # Stored before the parities are added, so that each part repeats none of these joins.
+        related = work.stored(placed.join(unjoined, "token", "left_semi"), f"related-{step}")
+        work.drop(f"lists-{step - 1}")
         parts = 1 if step > 1 else LIST_PARTS
         still_open = reduce(DataFrame.unionByName, [
-            work.stored(related.where(F.pmod("token", F.lit(parts)) == part).repartition("token").sortWithinPartitions(
-                "token", "size", "set").mapInArrow(open_pairs(percent, partners), "token long, a long, b long"),
-                f"open-{step}-{part}") for part in range(parts)])
+            work.stored(related.where(F.pmod("token", F.lit(parts)) == part).join(sets.select("set", "parity"), "set")
+                        .repartition("token").sortWithinPartitions("token", "size", "set").mapInArrow(
+                open_pairs(percent, partners), "token long, a long, b long"), f"open-{step}-{part}") for part in range(parts)])
         pairs = still_open.where("a IS NOT NULL").select("a", "b").distinct()
         pairs = work.stored(pairs.join(compared, ["a", "b"], "left_anti"), f"pairs-{step}")
         if not pairs.isEmpty():
@@ -328,10 +332,9 @@ def similar_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str =
         if unfinished.isEmpty():
             break
         # Links only join groups, so a list whose open pairs are all compared never has one again.
-        entries = work.stored(entries.join(unfinished, "token", "left_semi"), f"entries-{step}")
+        lists = work.stored(related.drop("component").join(unfinished, "token", "left_semi"), f"lists-{step}")
         partners *= PARTNER_GROWTH
-        work.drop(f"pairs-{step}", *(f"open-{step}-{part}" for part in range(parts)),
-                  f"entries-{step - 1}" if step > 1 else "entries")
+        work.drop(f"pairs-{step}", f"related-{step}", *(f"open-{step}-{part}" for part in range(parts)))
     grouped = members.join(joined.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "component", F.coalesce("component", "set"))
     first = work.stored(grouped.where("size > 0").groupBy("component").agg(

@@ -2,8 +2,9 @@
 
 import random
 import re
+from types import SimpleNamespace
 
-from rivulet.llm.similar_sets import similar_groups
+from rivulet.llm.similar_sets import set_texts, similar_groups
 
 
 def expected(rows, k, percent):
@@ -58,3 +59,18 @@ def test_odd_tables(spark):
     got = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in similar_groups(documents).collect())
     assert got == [(0, 0, 0), (0, 2, 1), (1, 2, 1), (1, 2, 1), (3, 1, 3)]
     assert similar_groups(documents.limit(0)).count() == 0
+
+
+def test_few_texts_are_found_without_shuffling_all(spark):
+    texts = spark.createDataFrame([(i, 0, f"text {i}") for i in range(20)], "doc long, version long, text string")
+    sets = spark.createDataFrame([(i + 100, i, 0) for i in range(20)], "set long, doc long, version long")
+    pairs = spark.createDataFrame([(103, 107), (107, 111)], "a long, b long")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = set_texts(SimpleNamespace(stored=lambda df, name: df), texts, sets, pairs, "texts")
+        assert sorted(map(tuple, found.collect())) == [(103, "text 3"), (107, "text 7"), (111, "text 11")]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"BroadcastHashJoin \[doc#\d+L, version#\d+L\]", plan)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
